@@ -1,7 +1,8 @@
 """Model jobs on MLlib: k-means segments and their profile, bisecting k-means,
 elbow curve, principal components, silhouette, forest explanations, logistic and
 least-squares coefficient tables, tree rules, classifier comparison, boosted
-propensity and spend models, cross-validated grid, single-model uplift."""
+propensity and spend models, cross-validated grid, single-model uplift, exact
+k-nearest-neighbour classification and density (DBSCAN) clusters."""
 
 from __future__ import annotations
 
@@ -34,8 +35,11 @@ from cardlens.operators.customers import book_of_month, referral_flag
 from cardlens.operators.features import assemble, hash_fold, hash_split, median_fill, standardise
 from cardlens.operators.frames import latest_by, with_scalars
 from cardlens.operators.members import latest_segment, member_keys
+from cardlens.operators.neighbours import density_clusters as neighbour_clusters
+from cardlens.operators.neighbours import knn, majority_vote
 from cardlens.operators.purchases import approved_purchases
 from cardlens.plans.scores import referral_population
+from cardlens.session import checkpoint_dir
 from cardlens.sources import sinks
 from cardlens.sources.tables import read_table
 
@@ -421,3 +425,40 @@ def uplift_effect_bands(spark: SparkSession, base: str) -> DataFrame:
                                           F.avg("converted").alias("conversion_rate"))
     tot = g.agg(F.sum("rows").alias("_t"))
     return with_scalars(g, tot).select("band", "rows", (F.col("rows") / F.col("_t")).alias("share"), "mean_effect", "conversion_rate")
+
+
+KNN_FEATURES = ["current_limit", "utilisation", "institutions", "days_past_due"]
+
+
+def knn_classify(spark: SparkSession, base: str, k: int = 5, test_digits: tuple[str, ...] = ("0", "1")) -> DataFrame:
+    """k-nearest-neighbour referral prediction for test customers (customer_id
+    ending in one of ``test_digits``) from the training customers, on June
+    books standardised with training statistics; ties in the vote predict 1."""
+    checkpoint_dir(spark)
+    pop = referral_population(spark, base).select("customer_id", "label", *KNN_FEATURES)
+    pop = pop.withColumn("split", F.when(F.substring("customer_id", -1, 1).isin(*test_digits), "test").otherwise("train"))
+    train_rows = pop.where(F.col("split") == "train")
+    filled = median_fill(pop, KNN_FEATURES, fit_on=train_rows)
+    std = standardise(filled, KNN_FEATURES, fit_on=filled.where(F.col("split") == "train")).cache()
+    train, test = std.where(F.col("split") == "train"), std.where(F.col("split") == "test")
+    neigh = knn(train, test, KNN_FEATURES, k, "customer_id", "label")
+    votes = majority_vote(neigh, "customer_id", "label")
+    return test.select("customer_id", "label").join(votes, "customer_id", "left").select(
+        "customer_id", F.col("label").cast("int").alias("label"), F.col("predicted").cast("int").alias("predicted"))
+
+
+def density_clusters(spark: SparkSession, base: str, eps: float = 0.03, min_pts: int = 5,
+                     year_month: int = 202312) -> DataFrame:
+    """DBSCAN of customers on (current_limit min-max scaled, utilisation clipped
+    to [0, 1]) from their latest books row of the month; noise is cluster -1."""
+    checkpoint_dir(spark)
+    b = book_of_month(read_table(spark, base, "monthly_books"), year_month).select(
+        "customer_id", nan_to_null("current_limit").alias("lim"), nan_to_null("utilisation").alias("u"))
+    b = b.where(F.col("lim").isNotNull() & F.col("u").isNotNull())
+    rng = b.agg(F.min("lim").alias("_lo"), F.max("lim").alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    pts = with_scalars(b, rng).select(
+        "customer_id",
+        F.when(span > 0, (F.col("lim") - F.col("_lo")) / span).otherwise(F.lit(0.0)).alias("x"),
+        F.least(F.greatest(F.col("u"), F.lit(0.0)), F.lit(1.0)).alias("y"))
+    return neighbour_clusters(pts, "customer_id", "x", "y", eps, min_pts)
