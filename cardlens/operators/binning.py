@@ -63,3 +63,67 @@ def psi_verdict(psi: Column) -> Column:
 
 def safe_log_ratio(a: float, b: float) -> float:
     return math.log(a / b)
+
+
+def iv_term(e: float, ne: float, tot_e: float, tot_ne: float, smooth: float = 0.5) -> tuple[float, float]:
+    """(woe, iv) of one bin, with ``smooth`` added to empty counts."""
+    pe = (e if e > 0 else smooth) / tot_e
+    pn = (ne if ne > 0 else smooth) / tot_ne
+    woe = math.log(pn / pe)
+    return woe, (pn - pe) * woe
+
+
+def best_merge(stats: list[tuple[int, int]], total_e: float, total_ne: float, min_count: float,
+               max_bins: int, trend: str) -> tuple[float, list[tuple[int, int]]]:
+    """Merge consecutive pre-bins (events, non_events) into at most ``max_bins``
+    bins of at least ``min_count`` rows whose event rates rise ('ascending') or
+    fall ('descending'), maximising total IV. Exact dynamic programme over the
+    pre-bins; returns (iv, [(first, last) pre-bin of each bin]) or (-inf, [])."""
+    p = len(stats)
+    ce = [0] * (p + 1)
+    cn = [0] * (p + 1)
+    for i, (e, ne) in enumerate(stats):
+        ce[i + 1], cn[i + 1] = ce[i] + e, cn[i] + ne
+
+    def seg(i: int, j: int) -> tuple[int, int]:
+        return ce[j] - ce[i], cn[j] - cn[i]
+
+    def rate(i: int, j: int) -> float:
+        e, ne = seg(i, j)
+        return e / (e + ne) if e + ne else 0.0
+
+    def ok(prev: tuple[int, int], cur: tuple[int, int]) -> bool:
+        a, b = rate(*prev), rate(*cur)
+        return a <= b if trend == "ascending" else a >= b
+
+    # best[(j, i, b)]: best IV of pre-bins [0, j) cut into b bins, the last being [i, j).
+    best: dict[tuple[int, int, int], tuple[float, tuple[int, int, int] | None]] = {}
+    for j in range(1, p + 1):
+        for i in range(j):
+            e, ne = seg(i, j)
+            if e + ne < min_count:
+                continue
+            iv = iv_term(e, ne, total_e, total_ne)[1]
+            if i == 0:
+                best[(j, 0, 1)] = (iv, None)
+                continue
+            for b in range(2, max_bins + 1):
+                cand = None
+                for h in range(i):
+                    prev = best.get((i, h, b - 1))
+                    if prev is None or not ok((h, i), (i, j)):
+                        continue
+                    if cand is None or prev[0] > cand[0]:
+                        cand = (prev[0], (i, h, b - 1))
+                if cand is not None:
+                    best[(j, i, b)] = (cand[0] + iv, cand[1])
+    ends = [(v[0], k) for k, v in best.items() if k[0] == p]
+    if not ends:
+        return float("-inf"), []
+    iv, key = max(ends, key=lambda t: (t[0], -t[1][2]))
+    cuts = []
+    while key is not None:
+        j, i, _ = key
+        cuts.append((i, j - 1))
+        key = best[key][1]
+    return iv, cuts[::-1]

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.dist import z_p_value
-from cardlens.functions.keys import pad_id, strip_ws
+from cardlens.functions.keys import nan_to_null, pad_id, strip_ws
 from cardlens.functions.tests_stats import two_proportion_z
 from cardlens.operators.bands import quartile_edges, quartile_letter
-from cardlens.operators.binning import bin_expr, psi_verdict, right_closed_bin_labels, woe_table
+from cardlens.operators.binning import best_merge, bin_expr, iv_term, psi_verdict, right_closed_bin_labels, woe_table
 from cardlens.operators.customers import book_of_month, referral_flag
 from cardlens.operators.frames import latest_by, with_scalars, with_share
 from cardlens.operators.members import clean_members, latest_segment, member_keys
@@ -369,3 +369,53 @@ def cluster_dominance(spark: SparkSession, base: str, dominant_share: float = 0.
     return per.join(pairs, "segment", "left").select(
         "segment", "cells", "dominant", "dominant_share", F.coalesce("correlated_pairs", F.lit(0)).cast("bigint").alias("correlated_pairs")
     )
+
+
+def optimal_binning(spark: SparkSession, base: str, feature: str = "utilisation", prebins: int = 20,
+                    min_share: float = 0.05, max_bins: int = 8) -> DataFrame:
+    """Information-value-maximising bins of a June books feature against the
+    Q3 referral label.
+
+    Pre-bins are cut at exact ``1/prebins`` quantiles (right-closed); their event
+    counts come from one aggregation, so only ``prebins`` rows reach the driver.
+    An exact dynamic programme then merges neighbouring pre-bins into at most
+    ``max_bins`` bins of at least ``min_share`` of the rows with a monotone
+    event rate (rising or falling, whichever gives more IV). Missing values form
+    bin -1. WoE = ln(non-event share / event share), 0.5 standing in for an
+    empty count."""
+    pop = referral_population(spark, base)
+    d = pop.select(nan_to_null(F.col(feature).cast("double")).alias("x"), F.col("label").cast("int").alias("y"))
+    probs = [i / prebins for i in range(1, prebins)]
+    names = [f"q{i}" for i in range(1, prebins)]
+    qrow = exact_quantiles(d.withColumn("_g", F.lit(1)), ["_g"], "x", probs, names).collect()
+    edges = sorted({float(qrow[0][n]) for n in names if qrow and qrow[0][n] is not None})
+    pre = sum((F.when(F.col("x") > F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
+    idx = F.when(F.col("x").isNull(), F.lit(-1)).otherwise(pre)
+    stats = {r["i"]: (int(r["e"]), int(r["n"] - r["e"])) for r in d.groupBy(idx.alias("i")).agg(
+        F.sum("y").alias("e"), F.count(F.lit(1)).alias("n")).collect()}
+    missing = stats.pop(-1, (0, 0))
+    lows = [float("-inf")] + edges
+    highs = edges + [float("inf")]
+    order = list(range(len(edges) + 1))
+    seq = [stats.get(i, (0, 0)) for i in order]
+    tot_e = sum(e for e, _ in seq) + missing[0]
+    tot_ne = sum(n for _, n in seq) + missing[1]
+    min_count = min_share * (tot_e + tot_ne)
+    tried = [(*best_merge(seq, max(tot_e, 1), max(tot_ne, 1), min_count, max_bins, t), t) for t in ("ascending", "descending")]
+    iv, cuts, trend = max(tried, key=lambda t: t[0])
+    if not cuts:
+        # No cut meets the size rule: one bin holds every non-missing row.
+        cuts, trend = [(0, len(seq) - 1)], "single"
+    rows = []
+    for b, (i, j) in enumerate(cuts):
+        e, ne = sum(s[0] for s in seq[i:j + 1]), sum(s[1] for s in seq[i:j + 1])
+        rows.append((b, lows[i], highs[j], e, ne))
+    if sum(missing):
+        rows.append((-1, None, None, missing[0], missing[1]))
+    out = []
+    for b, lo, hi, e, ne in rows:
+        woe, part = iv_term(e, ne, max(tot_e, 1), max(tot_ne, 1))
+        out.append((b, lo, hi, e + ne, e, ne, e / (e + ne) if e + ne else None, woe, part, trend))
+    df = spark.createDataFrame(out, "bin int, lower double, upper double, count bigint, events bigint, "
+                                    "non_events bigint, event_rate double, woe double, iv double, trend string")
+    return df.withColumn("total_iv", F.sum("iv").over(Window.partitionBy()))
