@@ -21,9 +21,13 @@ def latest_by(df: DataFrame, keys: list[str], order: list[Column | str]) -> Data
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a global aggregate (exactly one row) to every row.
 
-    The right side is a single row by construction, so broadcasting it is bounded.
+    The aggregate is computed once and its values enter the plan as typed
+    literals, so the rows stay in one whole-stage-codegen projection and no
+    join is planned. Only that single row reaches the driver.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    row = one_row.first()
+    values = [F.lit(None if row is None else row[f.name]).cast(f.dataType).alias(f.name) for f in one_row.schema.fields]
+    return df.select("*", *values)
 
 
 def with_share(df: DataFrame, count_col: str, out: str = "share", within: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.operators.frames import with_scalars
 from cardlens.operators.ranking import row_number_within
 
 
@@ -44,7 +45,7 @@ def draw_with_replacement(ids: DataFrame, id_col: str, k: int, seed: int) -> Dat
     d = ids.select(id_col).distinct().withColumn("_u", hash_unit(seed, id_col))
     ranked = row_number_within(d, [], ["_u", id_col], out="_pos")
     total = d.agg(F.count(F.lit(1)).alias("_n"))
-    draws = spark.range(k).withColumn("_v", hash_unit(seed + 1, F.col("id"))).crossJoin(F.broadcast(total)) \
+    draws = with_scalars(spark.range(k).withColumn("_v", hash_unit(seed + 1, F.col("id"))), total) \
         .select((F.floor(F.col("_v") * F.col("_n")) + 1).cast("bigint").alias("_pos"))
     counts = draws.groupBy("_pos").agg(F.count(F.lit(1)).cast("int").alias("draws"))
     return ranked.join(counts, "_pos").select(id_col, "draws")

@@ -9,6 +9,7 @@ from cardlens.functions.dist import t_p_value
 from cardlens.functions.keys import pad_id
 from cardlens.operators import campaign as ops
 from cardlens.operators.bands import quartile_edges
+from cardlens.operators.frames import with_scalars
 from cardlens.operators.members import clean_members, member_keys
 from cardlens.operators.purchases import (
     approved_purchases,
@@ -242,7 +243,7 @@ def pre_post_segment(spark: SparkSession, base: str, pivot: str = "2023-07-01",
     )
     counts = c.groupBy(movement.alias("movement")).agg(F.count(F.lit(1)).alias("customers"))
     total = counts.agg(F.sum("customers").alias("_all"))
-    return counts.crossJoin(total).select(
+    return with_scalars(counts, total).select(
         "movement", "customers", (F.col("customers") / F.col("_all")).alias("share")
     )
 

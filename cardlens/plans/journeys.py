@@ -19,7 +19,7 @@ from cardlens.operators.customers import (
     share_of_wallet,
     whole_years,
 )
-from cardlens.operators.frames import latest_by, with_share
+from cardlens.operators.frames import latest_by, with_scalars, with_share
 from cardlens.operators.purchases import (
     approved_purchases,
     daily_spend,
@@ -47,7 +47,7 @@ def channel_reach(spark: SparkSession, base: str) -> DataFrame:
     per = last.groupBy("channel", utc_month("last_at").alias("last_month")).agg(F.count(F.lit(1)).alias("customers"))
     n_channels = s.select("kind").distinct().agg(F.count(F.lit(1)).alias("k"))
     by_cust = last.groupBy("customer_id").agg(F.count(F.lit(1)).alias("c"))
-    all_ = by_cust.crossJoin(F.broadcast(n_channels)).where(F.col("c") == F.col("k")).agg(
+    all_ = with_scalars(by_cust, n_channels).where(F.col("c") == F.col("k")).agg(
         F.count(F.lit(1)).alias("customers")
     ).select(F.lit("all").alias("channel"), F.lit(None).cast("date").alias("last_month"), "customers")
     any_ = by_cust.agg(F.count(F.lit(1)).alias("customers")).select(

@@ -38,6 +38,8 @@ from cardlens.operators.members import latest_segment, member_keys
 from cardlens.operators.neighbours import density_clusters as neighbour_clusters
 from cardlens.operators.neighbours import knn, majority_vote
 from cardlens.operators.purchases import approved_purchases
+from cardlens.operators.ranking import row_number_within
+from cardlens.operators.sampling import hash_unit
 from cardlens.plans.scores import referral_population
 from cardlens.session import checkpoint_dir
 from cardlens.sources import sinks
@@ -462,3 +464,31 @@ def density_clusters(spark: SparkSession, base: str, eps: float = 0.03, min_pts:
         F.when(span > 0, (F.col("lim") - F.col("_lo")) / span).otherwise(F.lit(0.0)).alias("x"),
         F.least(F.greatest(F.col("u"), F.lit(0.0)), F.lit(1.0)).alias("y"))
     return neighbour_clusters(pts, "customer_id", "x", "y", eps, min_pts)
+
+
+def stratified_fold_f1(spark: SparkSession, base: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Logistic regression for referral scored by macro F1 on each of ``folds``
+    stratified folds, with the mean and sample sd over folds.
+
+    Each class is numbered in a seeded hash order with the distributed row
+    numbering (no class is sorted in one task) and dealt round-robin into
+    folds, so every fold holds the class mix of the whole population."""
+    rows = logit_rows(spark, base).withColumn("_h", hash_unit(seed, "customer_id"))
+    dealt = row_number_within(rows, ["label"], ["_h", "customer_id"], out="_rn").withColumn(
+        "fold", ((F.col("_rn") - 1) % folds).cast("int"))
+    data = assemble(dealt, LOGIT_FEATURES).withColumn("label", F.col("label").cast("double")).cache()
+    out = []
+    for k in range(folds):
+        train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
+        classes = [r["label"] for r in train.select("label").distinct().collect()]
+        if len(classes) < 2:
+            # One class in training: the model reduces to predicting it.
+            pred = test.withColumn("prediction", F.lit(float(classes[0]) if classes else 0.0))
+        else:
+            pred = LogisticRegression(labelCol="label").fit(train).transform(test)
+        res = _macro_f1(pred).collect()[0]["macro_f1"]
+        out.append((k, test.count(), float(res or 0.0)))
+    data.unpersist()
+    df = spark.createDataFrame(out, "fold int, test_rows bigint, macro_f1 double")
+    stats = df.agg(F.avg("macro_f1").alias("mean_f1"), F.stddev_samp("macro_f1").alias("sd_f1"))
+    return with_scalars(df, stats)

@@ -204,10 +204,8 @@ def impute_mode_median(spark: SparkSession, base: str,
     medians = exact_quantiles(to_long(df, [], doubles), ["column_name"], "value", [0.5], ["fill"]).drop("n")
     mode_row = modes.groupBy().pivot("column_name", strings).agg(F.first("fill"))
     med_row = medians.groupBy().pivot("column_name", doubles).agg(F.first("fill"))
-    fills = mode_row.select([F.col(c).alias(f"_m_{c}") for c in strings]).crossJoin(
-        med_row.select([F.col(c).alias(f"_m_{c}") for c in doubles])
-    )
-    out = with_scalars(df, fills)
+    out = with_scalars(with_scalars(df, mode_row.select([F.col(c).alias(f"_m_{c}") for c in strings])),
+                       med_row.select([F.col(c).alias(f"_m_{c}") for c in doubles]))
     for c in strings:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_m_{c}")))
     for c in doubles:

@@ -58,6 +58,31 @@ UNION ALL SELECT 'Totals', sum(count), sum(share), sum(events), sum(non_events),
 """
 
 
+def target_encoded_bins(spark: SparkSession, base: str, edges: tuple[float, ...] = (0.1, 0.3, 0.5, 0.8),
+                        feature: str = "utilisation") -> DataFrame:
+    """Each customer of the referral population with the bin of a books feature
+    (right-closed edges, missing as its own bin) replaced by that bin's referral
+    rate, ready to feed a model as a monotone numeric input."""
+    pop = referral_population(spark, base)
+    labels = right_closed_bin_labels(list(edges))
+    b = pop.select("customer_id", "label", bin_expr(F.col(feature), list(edges), labels).alias("bin"))
+    rates = b.groupBy("bin").agg(F.avg("label").alias("bin_event_rate"))
+    # One row per bin: the edges bound the table, so broadcasting it is safe.
+    return b.join(F.broadcast(rates), "bin").select("customer_id", "label", "bin", "bin_event_rate")
+
+
+TARGET_ENCODED_BINS_SQL = f"""
+WITH b AS (SELECT {pad('customer_id')} AS cid, utilisation FROM monthly_books WHERE year_month = 202306
+           QUALIFY row_number() OVER (PARTITION BY {pad('customer_id')} ORDER BY snapshot_date DESC) = 1),
+r AS (SELECT DISTINCT {pad('customer_id')} AS cid FROM referrals WHERE {sql_day('referred_at')} BETWEEN DATE '2023-07-01' AND DATE '2023-09-30'),
+p AS (SELECT b.cid AS customer_id, CASE WHEN r.cid IS NULL THEN 0 ELSE 1 END AS label,
+        CASE WHEN utilisation IS NULL OR isnan(utilisation) THEN 'missing' WHEN utilisation <= 0.1 THEN '(-inf,0.1]'
+        WHEN utilisation <= 0.3 THEN '(0.1,0.3]' WHEN utilisation <= 0.5 THEN '(0.3,0.5]' WHEN utilisation <= 0.8 THEN '(0.5,0.8]'
+        ELSE '(0.8,inf)' END AS bin FROM b LEFT JOIN r ON r.cid = b.cid)
+SELECT customer_id, label, bin, avg(label) OVER (PARTITION BY bin) AS bin_event_rate FROM p
+"""
+
+
 def net_information_value(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:
     """Net WoE per equal-frequency bin of current_limit across treatment and
     outcome, and the total net information value."""
@@ -337,8 +362,7 @@ def cluster_similar_bands(spark: SparkSession, base: str, alpha: float = 0.05) -
     segs = size.alias("a").join(size.alias("b"), F.col("a.segment") < F.col("b.segment")).select(
         F.col("a.segment").alias("seg_a"), F.col("b.segment").alias("seg_b"), F.col("a.n").alias("na"), F.col("b.n").alias("nb")
     )
-    bands = spark.createDataFrame([(b,) for b in "ABCD"], "band string")
-    grid = segs.crossJoin(F.broadcast(bands))
+    grid = segs.withColumn("band", F.explode(F.array(*[F.lit(b) for b in "ABCD"])))
     g = grid.join(cells.select(F.col("segment").alias("seg_a"), "band", F.col("x").alias("xa")), ["seg_a", "band"], "left") \
         .join(cells.select(F.col("segment").alias("seg_b"), "band", F.col("x").alias("xb")), ["seg_b", "band"], "left") \
         .fillna(0, ["xa", "xb"])
@@ -359,8 +383,8 @@ def cluster_dominance(spark: SparkSession, base: str, dominant_share: float = 0.
         F.count(F.when(F.col("share") > 0, 1)).alias("cells"),
         F.count(F.when(F.col("share") >= dominant_share, 1)).alias("dominant"),
     ).withColumn("dominant_share", F.when(F.col("cells") > 0, F.col("dominant") / F.col("cells")))
-    keys = spark.createDataFrame([(f, b) for f in ("current_limit", "used_own") for b in "ABCD"], "feature string, band string")
-    full = size.select("segment").crossJoin(F.broadcast(keys)).join(cells.select("segment", "feature", "band", "share"),
+    keys = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(b).alias("band")) for f in ("current_limit", "used_own") for b in "ABCD"])
+    full = size.select("segment", F.explode(keys).alias("_k")).select("segment", "_k.*").join(cells.select("segment", "feature", "band", "share"),
                                                                     ["segment", "feature", "band"], "left").fillna(0.0, ["share"])
     a = full.select(F.col("segment").alias("sa"), "feature", "band", F.col("share").alias("va"))
     b = full.select(F.col("segment").alias("sb"), "feature", "band", F.col("share").alias("vb"))

@@ -80,3 +80,14 @@ def test_regressor_and_uplift(spark):
         assert 0 <= r["p0"] <= 1 and 0 <= r["p1"] <= 1 and r["effect"] == r["p1"] - r["p0"]
     bands = rows_of_spark(job.uplift_effect_bands(spark, BASE))
     assert math.isclose(sum(r["share"] for r in bands), 1.0, rel_tol=1e-9)
+
+
+def test_stratified_folds_keep_class_mix(spark):
+    rows = job.stratified_fold_f1(spark, BASE).collect()
+    n = job.logit_rows(spark, BASE).count()
+    assert len(rows) == 5 and sum(r["test_rows"] for r in rows) == n
+    sizes = [r["test_rows"] for r in rows]
+    assert max(sizes) - min(sizes) <= 2
+    assert all(0 <= r["macro_f1"] <= 1 for r in rows)
+    mean = sum(r["macro_f1"] for r in rows) / 5
+    assert abs(rows[0]["mean_f1"] - mean) < 1e-12

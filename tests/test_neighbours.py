@@ -98,3 +98,4 @@ def test_density_clusters_job(spark):
     rows = job.density_clusters(spark, sf_dir("0.01")).collect()
     assert rows and all(r["cluster"] >= -1 for r in rows)
     assert all(r["cluster"] >= 0 for r in rows if r["is_core"])
+

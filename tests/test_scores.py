@@ -13,6 +13,7 @@ BASE = sf_dir("0.01")
     "fn, sql, keys",
     [
         (job.binning_table, job.BINNING_TABLE_SQL, ["bin"]),
+        (job.target_encoded_bins, job.TARGET_ENCODED_BINS_SQL, ["customer_id"]),
         (job.population_stability_index, job.POPULATION_STABILITY_INDEX_SQL, ["score_month"]),
         (job.score_band_table, job.SCORE_BAND_TABLE_SQL, ["band"]),
         (job.roc_threshold_choice, job.ROC_THRESHOLD_CHOICE_SQL, ["rule"]),
