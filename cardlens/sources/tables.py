@@ -96,3 +96,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base, name))
+
+
+def read_delimited(spark: SparkSession, path: str, name: str | None = None, schema: StructType | None = None,
+                   sep: str = ";", header: bool = True) -> DataFrame:
+    """Scan delimited text files (a file, a folder or a glob) as a typed table.
+
+    The schema is the declared one of table ``name`` or the one given; headerless
+    files take the schema's column names in order. No schema inference pass."""
+    sch = schema if schema is not None else SCHEMAS[name]
+    return (spark.read.schema(sch).option("header", header).option("sep", sep).option("encoding", "UTF-8")
+            .option("mode", "PERMISSIVE").csv(path))
+
+
+def run_sql_file(spark: SparkSession, path: str, tables: dict[str, DataFrame], **params: object) -> DataFrame:
+    """Run the SQL statement in file ``path`` over ``tables`` (registered as temporary
+    views under their keys) with named parameters (``:name`` markers)."""
+    for view, df in tables.items():
+        df.createOrReplaceTempView(view)
+    with open(path, encoding="utf-8") as fh:
+        text = fh.read().strip().rstrip(";")
+    return spark.sql(text, args=params or None)
