@@ -26,10 +26,26 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     join is planned. Only that single row reaches the driver.
     """
     row = one_row.first()
-    values = [F.lit(None if row is None else row[f.name]).cast(f.dataType).alias(f.name) for f in one_row.schema.fields]
+    values = [_literal(None if row is None else row[f.name], f.dataType).alias(f.name) for f in one_row.schema.fields]
     return df.select("*", *values)
 
 
+def _literal(value, dtype) -> Column:
+    """A typed literal column for a collected value, nested types included."""
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, ArrayType):
+        return F.array(*[_literal(v, dtype.elementType) for v in value]).cast(dtype)
+    if isinstance(dtype, StructType):
+        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in dtype.fields])
+    if isinstance(dtype, MapType):
+        kv = [c for k, v in value.items() for c in (_literal(k, dtype.keyType), _literal(v, dtype.valueType))]
+        return (F.create_map(*kv) if kv else F.create_map()).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
 def with_share(df: DataFrame, count_col: str, out: str = "share", within: list[str] | None = None) -> DataFrame:
     """``out`` = count / total count (within ``within`` groups, or overall)."""
     within = within or []
