@@ -45,10 +45,13 @@ def _sq_dist(cols: list[str], left: str, right: str) -> Column:
 
 
 def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col: str, label_col: str,
-        start_width: float = 0.05, checkpoint: bool = True) -> DataFrame:
+        start_width: float | None = None, checkpoint: bool = True) -> DataFrame:
     """The ``k`` nearest training rows of every test row by Euclidean distance.
 
     Ties are broken by the smaller training id. Rows need non-null features.
+    The first cell width defaults to the narrowest 10-90 % spread of a feature
+    times (k / training rows) ** (1 / dimensions): the side of a cell that holds
+    about k points where the data is dense.
     Returns ``id_col``, ``rank``, ``neighbour``, ``distance`` and the neighbour's
     ``label_col`` (fewer than ``k`` ranks only if training has fewer rows).
     """
@@ -61,8 +64,14 @@ def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col:
     qs = test.select(F.col(id_col).alias("qid"), *features)
     span_row = tr.select(*features).unionByName(qs.select(*features)).agg(
         *[(F.max(c) - F.min(c)).alias(c) for c in features]).collect()[0]
+    stats = tr.agg(F.count(F.lit(1)).alias("_n"), *[
+        (F.percentile_approx(c, 0.9) - F.percentile_approx(c, 0.1)).alias(c) for c in features]).collect()[0]
+    n_train = int(stats["_n"])
+    if start_width is None:
+        spread = min([float(stats[c]) for c in features if stats[c] is not None and stats[c] > 0] or [1.0])
+        start_width = spread * (max(k, 1) / max(n_train, 1)) ** (1.0 / len(features))
+    start_width = max(start_width, 1e-9)
     span = max([float(span_row[c] or 0.0) for c in features] + [start_width])
-    n_train = tr.count()
     want = min(k, n_train)
     settled = []
     width = start_width

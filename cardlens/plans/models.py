@@ -351,7 +351,8 @@ def grid_search_cv(spark: SparkSession, base: str, folds: int = 5, seed: int = S
     gbt = GBTClassifier(labelCol="label_d", seed=seed)
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [20, 50]).build()
     ev = BinaryClassificationEvaluator(labelCol="label_d", metricName="areaUnderROC")
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", numFolds=folds, seed=seed)
+    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", numFolds=folds, seed=seed,
+                        parallelism=len(grid))
     m = cv.fit(rows)
     means, sds = list(m.avgMetrics), list(m.stdMetrics)
     best = max(range(len(means)), key=lambda i: (means[i], -i))
