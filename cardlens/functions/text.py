@@ -57,7 +57,16 @@ def drop_words(toks: Column, words: list[str], min_len: int = 0) -> Column:
 
 
 def ngrams(toks: Column, n: int) -> Column:
-    """Word n-grams of consecutive tokens, joined by one space."""
-    size = F.size(toks)
-    idx = F.when(size >= n, F.sequence(F.lit(0), size - n)).otherwise(F.array().cast("array<int>"))
-    return F.transform(idx, lambda i: F.array_join(F.slice(toks, i + 1, n), " "))
+    """Word n-grams of consecutive tokens, joined by one space.
+
+    The token array is shifted n times and the shifts are zipped together, so the
+    lambdas only see their own arguments; the tokens are evaluated a fixed
+    number of times per row instead of once per n-gram."""
+    if n == 1:
+        return toks
+    count = F.greatest(F.size(toks) - n + 1, F.lit(0))
+    shifts = [F.slice(toks, i + 1, count) for i in range(n)]
+    out = shifts[0]
+    for nxt in shifts[1:]:
+        out = F.zip_with(out, nxt, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.when(F.size(toks) >= n, out).otherwise(F.array().cast("array<string>"))
