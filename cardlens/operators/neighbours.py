@@ -21,6 +21,7 @@ from __future__ import annotations
 import itertools
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +32,17 @@ def _cells(cols: list[str], width: float) -> list[Column]:
     return [F.floor(F.col(c) / F.lit(width)).cast("long").alias(f"_c{i}") for i, c in enumerate(cols)]
 
 
-def _offset_cells(cols: list[str], width: float, reach: int) -> Column:
-    """Array of the cell keys within ``reach`` cells of the point's own cell."""
-    own = [F.floor(F.col(c) / F.lit(width)).cast("long") for c in cols]
-    keys = []
-    for off in itertools.product(range(-reach, reach + 1), repeat=len(cols)):
-        keys.append(F.struct(*[(own[i] + F.lit(o)).alias(f"_c{i}") for i, o in enumerate(off)]))
-    return F.array(*keys)
+def _near_cells(df: DataFrame, cols: list[str], width: float, reach: int, keep: list[str]) -> DataFrame:
+    """``keep`` columns of each row repeated once per cell within ``reach`` cells
+    of its own, with that cell's key in columns _c0, _c1, ...
+
+    The offsets are one constant array, so the plan stays small whatever the
+    number of dimensions."""
+    offsets = F.array(*[F.array(*[F.lit(o) for o in off])
+                        for off in itertools.product(range(-reach, reach + 1), repeat=len(cols))])
+    rep = df.select(*keep, F.explode(offsets).alias("_off"))
+    return rep.select(*keep, *[(F.floor(F.col(c) / F.lit(width)).cast("long") + F.col("_off")[i]).alias(f"_c{i}")
+                               for i, c in enumerate(cols)])
 
 
 def _sq_dist(cols: list[str], left: str, right: str) -> Column:
@@ -49,9 +54,9 @@ def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col:
     """The ``k`` nearest training rows of every test row by Euclidean distance.
 
     Ties are broken by the smaller training id. Rows need non-null features.
-    The first cell width defaults to the narrowest 10-90 % spread of a feature
-    times (k / training rows) ** (1 / dimensions): the side of a cell that holds
-    about k points where the data is dense.
+    The first cell width defaults to the geometric mean of the features' 10-90 %
+    spreads times (k / training rows) ** (1 / dimensions): the side of a cell
+    that holds about k points at the data's typical density.
     Returns ``id_col``, ``rank``, ``neighbour``, ``distance`` and the neighbour's
     ``label_col`` (fewer than ``k`` ranks only if training has fewer rows).
     """
@@ -68,7 +73,8 @@ def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col:
         (F.percentile_approx(c, 0.9) - F.percentile_approx(c, 0.1)).alias(c) for c in features]).collect()[0]
     n_train = int(stats["_n"])
     if start_width is None:
-        spread = min([float(stats[c]) for c in features if stats[c] is not None and stats[c] > 0] or [1.0])
+        spreads = [float(stats[c]) for c in features if stats[c] is not None and stats[c] > 0] or [1.0]
+        spread = math.exp(sum(math.log(x) for x in spreads) / len(spreads))
         start_width = spread * (max(k, 1) / max(n_train, 1)) ** (1.0 / len(features))
     start_width = max(start_width, 1e-9)
     span = max([float(span_row[c] or 0.0) for c in features] + [start_width])
@@ -79,14 +85,13 @@ def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col:
     while True:
         last = width >= span
         trc = tr.select("nid", "nlabel", *features, *_cells(features, width))
-        cand = pending.select("qid", *features, F.explode(_offset_cells(features, width, 1)).alias("_cell"))
-        cand = cand.select("qid", *features, "_cell.*")
+        cand = _near_cells(pending, features, width, 1, ["qid", *features])
         keys = [f"_c{i}" for i in range(len(features))]
         j = cand.alias("q").join(trc.alias("t"), keys).select(
             F.col("q.qid").alias("qid"), "t.nid", "t.nlabel", _sq_dist(features, "q", "t").alias("d2"))
-        top = top_k_within(j, ["qid"], [F.col("d2"), F.col("nid")], k)
-        if checkpoint:
-            top = top.checkpoint()
+        # Read twice (settled test, kept rows); its inputs are checkpointed, so
+        # a lost cache block is rebuilt from one round only.
+        top = top_k_within(j, ["qid"], [F.col("d2"), F.col("nid")], k).persist(StorageLevel.MEMORY_AND_DISK)
         if last:
             settled.append(top)
             break
@@ -160,7 +165,7 @@ def density_clusters(points: DataFrame, id_col: str, x: str, y: str, eps: float,
         pos = pos.checkpoint()
     # Points of a cell holding min_pts or more are all within eps of each other: core.
     sparse = pos.where(F.col("cw") < min_pts)
-    near = sparse.select("x", "y", F.explode(_offset_cells(["x", "y"], s, reach)).alias("_cell")).select("x", "y", "_cell.*")
+    near = _near_cells(sparse, ["x", "y"], s, reach, ["x", "y"])
     counts = near.alias("p").join(pos.alias("q"), ["_c0", "_c1"]).where(
         (F.col("p.x") - F.col("q.x")) ** 2 + (F.col("p.y") - F.col("q.y")) ** 2 <= eps2
     ).groupBy(F.col("p.x").alias("x"), F.col("p.y").alias("y")).agg(F.sum("q.w").alias("n_eps"))
@@ -171,8 +176,7 @@ def density_clusters(points: DataFrame, id_col: str, x: str, y: str, eps: float,
     core = flagged.where("is_core").select("x", "y", "_c0", "_c1")
     cell_id = F.struct(F.col("_c0"), F.col("_c1"))
     # Two core cells are linked when some core points of theirs lie within eps.
-    cn = core.select("x", "y", cell_id.alias("a"), F.explode(_offset_cells(["x", "y"], s, reach)).alias("_cell")).select(
-        "x", "y", "a", "_cell.*")
+    cn = _near_cells(core.select("x", "y", cell_id.alias("a")), ["x", "y"], s, reach, ["x", "y", "a"])
     links = cn.alias("p").join(core.alias("q"), ["_c0", "_c1"]).where(
         (F.col("p.x") - F.col("q.x")) ** 2 + (F.col("p.y") - F.col("q.y")) ** 2 <= eps2
     ).select(F.col("p.a").alias("a"), F.struct(F.col("q._c0"), F.col("q._c1")).alias("b")).where(F.col("a") != F.col("b")).distinct()
@@ -183,8 +187,7 @@ def density_clusters(points: DataFrame, id_col: str, x: str, y: str, eps: float,
     cell_cluster = comp.join(number, "comp").select(F.col("node._c0").alias("_c0"), F.col("node._c1").alias("_c1"), "cluster")
     core_pos = flagged.where("is_core").join(cell_cluster, ["_c0", "_c1"]).select("x", "y", "cluster")
     # Border points: the smallest cluster among core points within eps.
-    border = flagged.where(~F.col("is_core")).select("x", "y", F.explode(_offset_cells(["x", "y"], s, reach)).alias("_cell")) \
-        .select("x", "y", "_cell.*").alias("p").join(
+    border = _near_cells(flagged.where(~F.col("is_core")), ["x", "y"], s, reach, ["x", "y"]).alias("p").join(
             flagged.where("is_core").join(cell_cluster, ["_c0", "_c1"]).alias("q"), ["_c0", "_c1"]).where(
             (F.col("p.x") - F.col("q.x")) ** 2 + (F.col("p.y") - F.col("q.y")) ** 2 <= eps2
         ).groupBy(F.col("p.x").alias("x"), F.col("p.y").alias("y")).agg(F.min("q.cluster").alias("cluster"))
