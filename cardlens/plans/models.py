@@ -493,3 +493,37 @@ def stratified_fold_f1(spark: SparkSession, base: str, folds: int = 5, seed: int
     df = spark.createDataFrame(out, "fold int, test_rows bigint, macro_f1 double")
     stats = df.agg(F.avg("macro_f1").alias("mean_f1"), F.stddev_samp("macro_f1").alias("sd_f1"))
     return with_scalars(df, stats)
+
+
+def _knn_sql() -> str:
+    from cardlens.plans.sqlparts import pad, utc_day
+
+    feats = KNN_FEATURES
+    clean = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in feats)
+    meds = ", ".join(f"quantile_cont({c}, 0.5) AS m_{c}" for c in feats)
+    filled = ", ".join(f"coalesce(p.{c}, m.m_{c}) AS {c}" for c in feats)
+    stats = ", ".join(f"avg({c}) AS mu_{c}, stddev_samp({c}) AS sd_{c}" for c in feats)
+    std = ", ".join(f"(f.{c} - s.mu_{c}) / CASE WHEN s.sd_{c} > 0 THEN s.sd_{c} ELSE 1 END AS {c}" for c in feats)
+    dist = " + ".join(f"(q.{c} - t.{c}) * (q.{c} - t.{c})" for c in feats)
+    return f"""
+WITH b AS (SELECT {pad('customer_id')} AS customer_id, {clean} FROM monthly_books WHERE year_month = 202306
+           QUALIFY row_number() OVER (PARTITION BY {pad('customer_id')} ORDER BY snapshot_date DESC) = 1),
+r AS (SELECT DISTINCT {pad('customer_id')} AS cid FROM referrals
+      WHERE {utc_day('referred_at')} BETWEEN DATE '2023-07-01' AND DATE '2023-09-30'),
+p AS (SELECT b.*, CASE WHEN r.cid IS NULL THEN 0 ELSE 1 END AS label,
+        CASE WHEN right(b.customer_id, 1) IN ('0', '1') THEN 'test' ELSE 'train' END AS split
+      FROM b LEFT JOIN r ON r.cid = b.customer_id),
+m AS (SELECT {meds} FROM p WHERE split = 'train'),
+f AS (SELECT p.customer_id, p.label, p.split, {filled} FROM p, m),
+s AS (SELECT {stats} FROM f WHERE split = 'train'),
+z AS (SELECT f.customer_id, f.label, f.split, {std} FROM f, s),
+d AS (SELECT q.customer_id, q.label, t.label AS nlabel,
+        row_number() OVER (PARTITION BY q.customer_id ORDER BY {dist}, t.customer_id) AS rk
+      FROM z q, z t WHERE q.split = 'test' AND t.split = 'train')
+SELECT customer_id, label, CASE WHEN 2 * sum(nlabel) >= count(*) THEN 1 ELSE 0 END AS predicted
+FROM d WHERE rk <= 5 GROUP BY customer_id, label
+"""
+
+
+# Brute-force k-NN over every test and training pair (a check for small tables).
+KNN_CLASSIFY_SQL = _knn_sql()

@@ -3,6 +3,7 @@ import numpy as np
 from cardlens.operators.neighbours import density_clusters, knn, majority_vote
 from cardlens.plans import models as job
 from tests.conftest import sf_dir
+from tests.oracle import assert_same
 
 
 def _brute_knn(train, test, k):
@@ -92,6 +93,7 @@ def test_knn_classify_job(spark):
     rows = job.knn_classify(spark, sf_dir("0.01")).collect()
     assert rows and len({r["customer_id"] for r in rows}) == len(rows)
     assert all(r["customer_id"][-1] in "01" and r["predicted"] in (0, 1) for r in rows)
+    assert assert_same(job.knn_classify(spark, sf_dir("0.01")), sf_dir("0.01"), job.KNN_CLASSIFY_SQL, ["customer_id"]) > 0
 
 
 def test_density_clusters_job(spark):
