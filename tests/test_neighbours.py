@@ -101,3 +101,13 @@ def test_density_clusters_job(spark):
     assert rows and all(r["cluster"] >= -1 for r in rows)
     assert all(r["cluster"] >= 0 for r in rows if r["is_core"])
 
+
+
+def test_jobs_on_tables_with_nulls_and_repeats(spark):
+    odd = sf_dir("0.01").replace("sf0.01", "odd")
+    knn_rows = job.knn_classify(spark, odd).collect()
+    assert len({r["customer_id"] for r in knn_rows}) == len(knn_rows)
+    assert assert_same(job.knn_classify(spark, odd), odd, job.KNN_CLASSIFY_SQL, ["customer_id"]) > 0
+    db = job.density_clusters(spark, odd).collect()
+    assert len({r["customer_id"] for r in db}) == len(db)
+    assert all((r["cluster"] >= 0) or not r["is_core"] for r in db)
