@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.dist import t_p_value
-from cardlens.functions.keys import pad_id
 from cardlens.operators import campaign as ops
 from cardlens.operators.bands import quartile_edges
 from cardlens.operators.frames import with_scalars
@@ -16,7 +15,6 @@ from cardlens.operators.purchases import (
     daily_spend,
     purchase_calendar,
 )
-from cardlens.operators.ranking import exact_quantiles
 from cardlens.plans.sqlparts import CONVERSION, LATEST_AUTHS, MEMBERS, PURCHASES, pad, trim, with_ctes
 from cardlens.sources.tables import read_table
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cardlens.functions.dates import utc_day, utc_month
 from cardlens.functions.keys import collapse_ws, lower_trim, pad_id, strip_ws
 from cardlens.operators.customers import book_of_month
-from cardlens.operators.frames import to_long
 from cardlens.operators.purchases import latest_version
 from cardlens.sources import sinks
 from cardlens.sources.tables import read_table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import date_to_year_month, utc_day, utc_month
-from cardlens.functions.keys import collapse_ws, lower_trim, pad_id, strip_ws
+from cardlens.functions.keys import collapse_ws, lower_trim, pad_id
 from cardlens.operators.bands import band_right_closed
 from cardlens.operators.campaign import empty_days
 from cardlens.operators.customers import (
@@ -19,7 +19,7 @@ from cardlens.operators.customers import (
     share_of_wallet,
     whole_years,
 )
-from cardlens.operators.frames import latest_by, with_scalars, with_share
+from cardlens.operators.frames import latest_by, with_scalars
 from cardlens.operators.purchases import (
     approved_purchases,
     daily_spend,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlens.functions.keys import fold_accents, pad_id, strip_ws
+from cardlens.functions.keys import fold_accents, strip_ws
 from cardlens.functions.similarity import jaro_similarity, min_shared_chars
 from cardlens.operators.purchases import approved_purchases
 from cardlens.sources.tables import read_table

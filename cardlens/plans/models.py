@@ -6,10 +6,8 @@ k-nearest-neighbour classification and density (DBSCAN) clusters."""
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,

@@ -24,8 +24,6 @@ def test_collapse_then_drop(spark):
 
 def test_entropy_known_answers(spark):
     # ABCDE -> log2(5); AAAAAA -> 0; AACDE -> 1.9219
-    from cardlens.plans.sequences import F as _F  # noqa: F401
-
     rows = [("x", c) for c in "ABCDE"] + [("y", c) for c in "AAAAAA"] + [("z", c) for c in "AACDE"]
     df = spark.createDataFrame(rows, "customer_id string, event_name string")
     per = df.groupBy("customer_id", "event_name").count()
