@@ -5,8 +5,8 @@ only points in nearby cells meet in a join on the cell key, so the work per
 point depends on how crowded its neighbourhood is, not on the table size.
 
 * :func:`knn` grows the cell width round by round. A query point is settled as
-  soon as its k-th nearest candidate lies no farther than one cell width, which
-  proves no point outside the searched block can be closer. Unsettled points go
+  soon as its k-th nearest candidate lies nearer than one cell width, which
+  proves no point outside the searched block can be as close. Unsettled points go
   to the next round with twice the width; the last round's block covers the
   whole data range, so every point is settled exactly.
 * :func:`density_clusters` is DBSCAN: identical positions are merged with a
@@ -95,9 +95,11 @@ def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col:
         if last:
             settled.append(top)
             break
-        # Settled: k candidates found and the k-th within one cell width.
+        # Settled: k candidates found and the k-th nearer than one cell width;
+        # a point outside the searched block is at least that far, so neither
+        # a nearer point nor an equally near one with a smaller id is missed.
         ok = top.groupBy("qid").agg(F.count(F.lit(1)).alias("n"), F.max("d2").alias("far")).where(
-            (F.col("n") >= want) & (F.col("far") <= F.lit(width * width))).select("qid")
+            (F.col("n") >= want) & (F.col("far") < F.lit(width * width))).select("qid")
         settled.append(top.join(ok, "qid", "left_semi"))
         pending = pending.join(ok, "qid", "left_anti")
         if checkpoint:
