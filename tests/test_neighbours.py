@@ -1,8 +1,10 @@
+import os
+
 import numpy as np
 
 from cardlens.operators.neighbours import density_clusters, knn, majority_vote
 from cardlens.plans import models as job
-from tests.conftest import sf_dir
+from tests.conftest import DATA_ROOT, sf_dir
 from tests.oracle import assert_same
 
 
@@ -104,7 +106,7 @@ def test_density_clusters_job(spark):
 
 
 def test_jobs_on_tables_with_nulls_and_repeats(spark):
-    odd = sf_dir("0.01").replace("sf0.01", "odd")
+    odd = os.path.join(DATA_ROOT, "odd")
     knn_rows = job.knn_classify(spark, odd).collect()
     assert len({r["customer_id"] for r in knn_rows}) == len(knn_rows)
     assert assert_same(job.knn_classify(spark, odd), odd, job.KNN_CLASSIFY_SQL, ["customer_id"]) > 0
