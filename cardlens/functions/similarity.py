@@ -41,8 +41,14 @@ def _jaro_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaro(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
+# Marked non-deterministic only so that Catalyst keeps it where it is written:
+# a filter on it is otherwise pushed below a DISTINCT or a narrowing join and the
+# Python function runs on every duplicate candidate.
+_jaro_in_place = _jaro_udf.asNondeterministic()
+
+
 def jaro_similarity(a: Column, b: Column) -> Column:
-    return _jaro_udf(a, b)
+    return _jaro_in_place(a, b)
 
 
 def min_shared_chars(length: int, threshold: float) -> int:

@@ -72,6 +72,15 @@ def fuzzy_pairs(names: DataFrame, threshold: float = 0.85) -> DataFrame:
     la, lb = F.length("name_a"), F.length("name_b")
     ratio_ok = F.least(la, lb) >= F.greatest(la, lb) * F.lit(max(0.0, q))
     cand = cand.where(ratio_ok)
+    # Exact bound before the Python similarity: Jaro matches m never exceed the
+    # shared characters counted as a multiset (shared "char#k" tokens), and
+    # Jaro <= (m/|a| + m/|b| + 1) / 3. One token array per name (its length).
+    bag = toks.groupBy("name").agg(F.collect_set("tok").alias("bag"))
+    cand = cand.join(bag.select(F.col("name").alias("name_a"), F.col("bag").alias("bag_a")), "name_a") \
+        .join(bag.select(F.col("name").alias("name_b"), F.col("bag").alias("bag_b")), "name_b")
+    m = F.size(F.array_intersect("bag_a", "bag_b"))
+    bound = (m / la + m / lb + F.lit(1.0)) / F.lit(3.0)
+    cand = cand.where(bound >= F.lit(threshold - 1e-12)).select("name_a", "name_b")
     return cand.withColumn("sim", jaro_similarity(F.col("name_a"), F.col("name_b"))).where(F.col("sim") >= threshold)
 
 
