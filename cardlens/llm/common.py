@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardlens.session import checkpoint_dir
 
-WORD_GAPS = "[^\\x20\\x09-\\x0D]+"
+BROADCAST_ROWS = 500_000
+WORDS = "[^\\x20\\x09-\\x0D]+"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -20,9 +21,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and mark it for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    Beyond that, joins shuffle both sides. Only for rows of a few numbers or hashes.
+    """
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def word_count(text: Column) -> Column:
     """Number of runs free of blanks and line breaks; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_GAPS)), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
 def running_total(

@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm.common import stored, table
+from cardlens.llm.common import broadcast_if_small, stored, table
 from cardlens.session import checkpoint_dir
 
 OPENING = re.compile(rb"WARC/1\.[01]\r\n")
 LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 BLANK = b"\r\n\r\n"
 RECORDS_PER_FILE = 5_000
-BROADCAST_ROWS = 1_000_000
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -52,9 +51,8 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
     digests = stored(pages.select("page_id", base32_sha1(payload.cast("binary")).alias("_digest")))
     firsts = digests.groupBy("_digest").agg(F.min("page_id").alias("_first"))
     repeats = digests.join(firsts, "_digest").where(~F.col("page_id").eqNullSafe(F.col("_first")))
-    repeats = stored(repeats.select(F.col("page_id").alias("_page"), F.col("_digest").alias("_repeated"), "_first").distinct())
-    # Few repeats: the pages stay where they are. Many: both sides are shuffled.
-    repeats = F.broadcast(repeats) if repeats.count() <= BROADCAST_ROWS else repeats
+    repeats = repeats.select(F.col("page_id").alias("_page"), F.col("_digest").alias("_repeated"), "_first").distinct()
+    repeats = broadcast_if_small(repeats)  # few repeats: the pages stay where they are
     digest = base32_sha1(payload.cast("binary"))
     rows = pages.withColumn("_digest", digest).join(
         repeats, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("_digest") == F.col("_repeated")), "left"
