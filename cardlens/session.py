@@ -30,14 +30,21 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared checkpoint folder from ``spark.checkpoint.dir``; a fresh local folder
-    is made only when the session names none (local runs and tests)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="cardlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
+    """Folder for checkpoints and default outputs that every executor can reach.
+
+    It lies in ``spark.checkpoint.dir``. Where that is unset, a local session gets a
+    fresh temporary folder; on a cluster a machine-local folder would lose data, so
+    the job stops instead.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        shared = context.getConf().get("spark.checkpoint.dir")
+        if not shared:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            shared = tempfile.mkdtemp(prefix="cardlens-ckpt-")
+        context.setCheckpointDir(shared)
+    return context.getCheckpointDir()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cardlens") -> SparkSession:

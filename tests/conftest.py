@@ -16,8 +16,6 @@ def sf_dir(sf: str = "0.01") -> str:
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, app="cardlens-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardlens-test-ckpt-"))
     yield s
 
 
