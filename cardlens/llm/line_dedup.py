@@ -17,40 +17,50 @@ def _equal_lead(a: Column, b: Column) -> Column:
     return F.when(first_difference > 0, first_difference - 1).otherwise(F.size(same))
 
 
-def line_fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Chosen lines of each document, with the lines around them.
-
-    From every line on, a window takes in lines until it has ``min_words`` words. Its line with the smallest hash is
-    chosen, the last one of equals. So two documents that share a run of at least ``min_words`` words in whole lines choose the same
-    line there, a single long line included. ``window`` is the hash of all lines of the window; ``before`` (nearest first) and ``after``
-    hold the hashes of up to ``min_words`` lines on either side.
-    """
+def document_lines(docs: DataFrame) -> DataFrame:
+    """``line`` number, ``hash`` and ``words`` of each line, with the rows of a document in one partition."""
     split = F.transform(
         F.split("text", "\n"), lambda line: F.struct(F.xxhash64(F.trim(line)).alias("hash"), word_count(line).alias("words"))
     )
     lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "_text", F.posexplode(split).alias("line", "_"))
-    lines = lines.select("doc_id", "_text", "line", "_.*").repartition("doc_id", "_text").dropDuplicates(["doc_id", "_text", "line"])
+    return lines.select("doc_id", "_text", "line", "_.*").repartition("doc_id", "_text").dropDuplicates(["doc_id", "_text", "line"])
+
+
+def line_fingerprints(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The line that stands for each window of lines.
+
+    From every line on, a window takes in lines until it has ``min_words`` words. Its line with the smallest hash is
+    chosen, the last one of equals. So two documents that share a run of at least ``min_words`` words in whole lines choose
+    the same line there, a single long line included. ``window`` is the hash of all lines of the window.
+    """
     document = Window.partitionBy("doc_id", "_text")
-    in_order = document.orderBy("line")
-    words_before = F.coalesce(F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = document.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumns(
-        {
-            "start": words_before,
-            "total": F.sum("words").over(document),
-            "before": F.reverse(F.collect_list("hash").over(in_order.rowsBetween(-min_words, -1))),
-            "after": F.collect_list("hash").over(in_order.rowsBetween(1, min_words)),
-        }
+        {"start": F.coalesce(F.sum("words").over(earlier), F.lit(0)), "total": F.sum("words").over(document)}
     )
     window = document.orderBy("start").rangeBetween(0, min_words - 1)
-    around = F.struct("line", "before", "after")
+    counts = F.col("words") > 0
     lines = lines.withColumns(
         {
-            "window": F.xxhash64(F.collect_list(F.when(F.col("words") > 0, F.col("hash"))).over(window)),
-            "chosen": F.min(F.when(F.col("words") > 0, F.struct("hash", (-F.col("line")).alias("_last"), around.alias("at")))).over(window),
+            "window": F.xxhash64(F.collect_list(F.when(counts, F.col("hash"))).over(window)),
+            "chosen": -F.min(F.when(counts, F.struct("hash", (-F.col("line")).alias("last")))).over(window)["last"],
         }
     )
-    full = lines.where((F.col("words") > 0) & (F.col("start") + min_words <= F.col("total")))
-    return full.select("doc_id", "_text", "window", "chosen.at.*")
+    full = lines.where(counts & (F.col("start") + min_words <= F.col("total")))
+    return full.select("doc_id", "_text", F.col("chosen").alias("line"), "window")
+
+
+def with_neighbours(places: DataFrame, lines: DataFrame, reach: int) -> DataFrame:
+    """Add the hashes of up to ``reach`` lines ``before`` (nearest first) and ``after`` each place."""
+    in_order = Window.partitionBy("doc_id", "_text").orderBy("line")
+    around = lines.select(
+        "doc_id",
+        "_text",
+        "line",
+        F.reverse(F.collect_list("hash").over(in_order.rowsBetween(-reach, -1))).alias("before"),
+        F.collect_list("hash").over(in_order.rowsBetween(1, reach)).alias("after"),
+    )
+    return places.join(around, ["doc_id", "_text", "line"])
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -61,23 +71,24 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     alike. A text that only repeats others ends up empty.
     """
     docs = docs.drop("removed_lines", "_text").withColumn("_text", F.xxhash64("text"))
-    chosen = line_fingerprints(docs, min_words)
+    lines = document_lines(docs)
+    chosen = line_fingerprints(lines, min_words)
     place = F.struct("doc_id", "_text", "line")
-    first = (
-        chosen.groupBy("window")
-        .agg(F.min(F.struct("doc_id", "_text", "line", "before", "after")).alias("first"), F.count("*").alias("_copies"))
-        .where("_copies > 1")
-        .drop("_copies")
+    first = chosen.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("_copies")).where("_copies > 1")
+    repeats = chosen.join(first, "window").where(place > F.col("first")).select("window", "doc_id", "_text", "line")
+    # Only lines that repeat need their neighbours.
+    original = with_neighbours(first.select("window", "first.*"), lines, min_words).select(
+        "window", F.col("before").alias("_before"), F.col("after").alias("_after")
     )
-    repeats = chosen.join(first, "window").where(place > F.struct("first.doc_id", "first._text", "first.line"))
+    repeats = with_neighbours(repeats, lines, min_words).join(original, "window")
     run = F.sequence(
-        F.col("line") - _equal_lead(F.col("before"), F.col("first.before")),
-        F.col("line") + _equal_lead(F.col("after"), F.col("first.after")),
+        F.col("line") - _equal_lead(F.col("before"), F.col("_before")),
+        F.col("line") + _equal_lead(F.col("after"), F.col("_after")),
     )
     removed = repeats.groupBy("doc_id", "_text").agg(F.array_distinct(F.flatten(F.collect_set(run))).alias("_removed"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    every = F.split("text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_removed"))
+    text = F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n")
     return (
         docs.join(removed, ["doc_id", "_text"], "left")
         .withColumns(
