@@ -64,7 +64,7 @@ def _medians(points: DataFrame, nodes: list[Node]) -> dict[int, tuple[str, int]]
     width = {n.first: n.sides[widest[n.first]] for n in nodes}
     below = dict.fromkeys(low, 0)
     total: dict[int, int] = {}
-    open_nodes = nodes
+    open_nodes = [n for n in nodes if width[n.first]]  # an empty box is cut at its edge
     while open_nodes:
         step = {n.first: max(1, -(-width[n.first] >> ROUND_BITS)) for n in open_nodes}
         place = {n.first: F.floor((F.col(widest[n.first]) - low[n.first]) / step[n.first]) for n in open_nodes}
