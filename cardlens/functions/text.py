@@ -35,10 +35,12 @@ def clean_chat_text(text: Column, greetings: list[str] = GREETINGS) -> Column:
     t = F.regexp_replace(t, NOT_LETTER, " ")
     g = greeting_pattern(greetings)
     # Removing a greeting can bring two words together that form another one
-    # ("bom oi dia"), so the rule runs until such chains are gone.
-    for _ in range(3):
-        t = F.regexp_replace(F.regexp_replace(t, r"\s+", " "), g, " ")
-    return F.trim(F.regexp_replace(t, r"\s+", " "))
+    # ("bom oi dia"). Every pass that changes the text takes at least one word,
+    # so as many passes as there are words leave no greeting at any depth.
+    t = F.trim(F.regexp_replace(t, r"\s+", " "))
+    return F.aggregate(
+        F.split(t, " "), t, lambda left, _: F.trim(F.regexp_replace(F.regexp_replace(left, g, " "), r"\s+", " "))
+    )
 
 
 def fold_lower(text: Column) -> Column:

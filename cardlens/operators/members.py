@@ -32,13 +32,14 @@ def member_keys(members: DataFrame) -> DataFrame:
 
 
 def latest_segment(members: DataFrame) -> DataFrame:
-    """customer_id, segment from the member row of the greatest campaign_id with a
-    non-null segment; ties go to the alphabetically smallest segment."""
+    """customer_id, segment from the member row of the greatest campaign_id. Customers
+    without a segment there are left out; ties go to the alphabetically smallest."""
     m = members.select(
         pad_id("customer_id").alias("customer_id"),
         "campaign_id",
         strip_ws("segment").alias("segment"),
-    ).where(F.col("segment").isNotNull())
-    return m.groupBy("customer_id").agg(
-        F.min_by("segment", F.struct(-F.col("campaign_id"), F.col("segment"))).alias("segment")
     )
+    latest = m.groupBy("customer_id").agg(
+        F.min_by("segment", F.struct(-F.col("campaign_id"), F.col("segment").isNull(), "segment")).alias("segment")
+    )
+    return latest.where(F.col("segment").isNotNull())

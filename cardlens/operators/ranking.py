@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.session import checkpoint_dir
+
 
 def _partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"
@@ -28,9 +30,10 @@ def row_number_within(df: DataFrame, group_cols: list[str], order_cols: list, ou
     n = num_partitions or _partitions(df)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     group_exprs = [F.col(c) for c in group_cols]
-    sliced = df.repartitionByRange(n, *group_exprs, *order_exprs).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    # The slices are used twice below. Stored once, both uses see the same ones; planned
+    # twice, Spark would sample the range bounds anew and the slices would differ.
+    checkpoint_dir(df.sparkSession)
+    sliced = df.repartitionByRange(n, *group_exprs, *order_exprs).withColumn("_slice", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_slice", *group_cols).orderBy(*order_exprs)
     numbered = sliced.withColumn("_local", F.row_number().over(local_w))
     sizes = numbered.groupBy("_slice", *group_cols).agg(F.max("_local").alias("_size"))

@@ -83,10 +83,17 @@ EXPORT_FEATURES = [
 
 
 def number_text(c: F.Column) -> F.Column:
-    """Plain decimal text ('.' point, no grouping, no exponent); empty when null or NaN."""
+    """Plain decimal text with all digits ('.' point, no exponent); empty when null or NaN."""
     d = c.cast("double")
-    fixed = F.regexp_replace(F.regexp_replace(d.cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(d.isNull() | F.isnan(d), F.lit("")).otherwise(fixed)
+    text = F.regexp_replace(d.cast("string"), r"\.0(?=E|$)", "")
+    parts = [F.regexp_extract(text, r"^(-?)(\d)\.?(\d*)E(-?\d+)$", k) for k in range(1, 5)]
+    sign, first, rest = parts[:3]
+    exponent = F.coalesce(parts[3].try_cast("int"), F.lit(0))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), first, rest)
+    padded = F.concat(rest, F.repeat(F.lit("0"), exponent - F.length(rest)))
+    large = F.concat(sign, first, F.regexp_replace(F.concat(F.substr(padded, F.lit(1), exponent), F.lit("."), F.substr(padded, exponent + 1)), r"\.$", ""))
+    plain = F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
+    return F.when(d.isNull() | F.isnan(d), F.lit("")).otherwise(plain)
 
 
 def export_book_features_long(spark: SparkSession, base: str, year_month: int = 202312, out: str | None = None) -> DataFrame:
@@ -116,7 +123,7 @@ def customer_score_documents(spark: SparkSession, base: str, latest_model: str =
         F.array_sort(F.collect_list(F.struct("score_month", "model_name", "score"))).alias("records")
     ).withColumn(
         "ttl_days", F.when(F.element_at("records", -1)["model_name"] == latest_model, 30).otherwise(90).cast("int")
-    ).withColumn("document", F.to_json(F.struct("account_id", "records", "ttl_days")))
+    ).withColumn("document", F.to_json(F.struct("account_id", "records", "ttl_days"), {"ignoreNullFields": "false"}))
     path = _out(spark, out, "customer_score_documents")
     sinks.write_text(docs.select("document"), path)
     return docs

@@ -21,7 +21,7 @@ PREFIX = r"^([A-Z]+) ?\*"
 
 def normalise_name(raw: F.Column, city: F.Column) -> tuple[F.Column, F.Column]:
     """(norm, processor) of a raw merchant name given its city."""
-    up = fold_accents(F.upper(strip_ws(raw)))
+    up = F.regexp_replace(fold_accents(F.upper(strip_ws(raw))), r"\s+", " ")
     processor = F.regexp_extract(up, PREFIX, 1)
     t = F.regexp_replace(up, PREFIX, "")
     t = F.regexp_replace(t, r"[^A-Z0-9\s]", " ")
@@ -29,7 +29,7 @@ def normalise_name(raw: F.Column, city: F.Column) -> tuple[F.Column, F.Column]:
     t = F.trim(F.regexp_replace(t, r"\s+", " "))
     c = F.trim(F.regexp_replace(F.regexp_replace(fold_accents(F.upper(city)), r"[^A-Z0-9\s]", " "), r"\s+", " "))
     first = F.regexp_extract(t, r"^(\S+)", 1)
-    rest = F.substring(t, F.length(first) + 1, 100000)
+    rest = F.substr(t, F.length(first) + 1)
     pat = F.concat(F.lit(r"(?<![A-Z0-9])\Q"), c, F.lit(r"\E(?![A-Z0-9])"))
     letters = F.length(F.regexp_replace(c, r"[^A-Z]", ""))
     rest2 = F.when(c.isNotNull() & (letters > 3), F.regexp_replace(rest, pat, " ")).otherwise(rest)

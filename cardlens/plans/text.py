@@ -227,24 +227,11 @@ def lexicon_sentiment(spark: SparkSession, base: str, lexicon: dict[str, float]
     )
 
 
-# Bot button answers that carry no content of their own (compared after folding
-# case, accents, HTML letter entities and punctuation).
-BUTTON_TEXTS = [
-    "Outros assuntos", "Quero falar de outra coisa", "Quero resolver uma coisa", "Falar com atendente",
-    "É outra coisa", "É outro assunto", "Voltar pro começo", "É outro motivo", "Quero falar com atendente",
-    "Me mostra as opções de antes", "Quero falar de outro assunto", "Não, ainda tenho dúvidas",
-    "Nenhuma das opções", "Falar de outra coisa", "Quero voltar pro começo", "Pode sim Por favor", "Certo",
-    "Obrigado", "Responde",
-]
-
-# Ordered masking rules (rule name, replacement, pattern on the folded key):
-# addresses, links and service codes become a placeholder word; protocol numbers,
-# delivery-deadline notices and instruction phrases are blanked.
+# Ordered masking rules (rule name, replacement, pattern on the folded key).
 MASK_RULES = [
-    ("address", "endereço", r"\b(rua|cep)\b"),
+    ("address", "endereço", r"\b(rua|avenida|cep)\b"),
     ("url", "url", r"\b(https?|www)\b"),
-    ("code", "código", r"\b(wi5|wi8|wi9|bc|yf)[a-z0-9]*\b"),
-    ("blank", "", r"\bprotocolo\b|\bate [0-9]* ?dias\b|\bvoce pode\b"),
+    ("blank", "", r"\bprotocolo\b"),
 ]
 LETTER_ENTITY = r"&([A-Za-z])(acute|grave|circ|tilde|uml|cedil|ring);"
 
@@ -256,33 +243,27 @@ def message_key(text: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 
-def _python_key(text: str) -> str:
-    import re
-    import unicodedata
+def chat_boilerplate_mask(spark: SparkSession, base: str, rules: list[tuple[str, str, str]] = MASK_RULES) -> DataFrame:
+    """Every chat message with boilerplate removed before text mining: button
+    answers blanked, and messages naming an address or a link replaced by a
+    placeholder word, or blanked for protocol notices (first matching rule
+    wins). ``rule`` says which rule fired."""
+    return mask_messages(read_table(spark, base, "chat_messages"), rules)
 
-    t = re.sub(LETTER_ENTITY, r"\1", text).lower()
-    t = "".join(ch for ch in unicodedata.normalize("NFKD", t) if not unicodedata.combining(ch))
-    return re.sub(r"\s+", " ", re.sub(r"[^a-z0-9]+", " ", t)).strip()
 
+def mask_messages(m: DataFrame, rules: list[tuple[str, str, str]] = MASK_RULES) -> DataFrame:
+    """Boilerplate masking of a chat message table (see :func:`chat_boilerplate_mask`).
 
-def chat_boilerplate_mask(spark: SparkSession, base: str, buttons: list[str] = BUTTON_TEXTS,
-                          rules: list[tuple[str, str, str]] = MASK_RULES) -> DataFrame:
-    """Every chat message with boilerplate removed before text mining: button
-    answers blanked, and messages naming an address, a link or a service code
-    replaced by a placeholder word, or blanked for protocol and deadline
-    notices (first matching rule wins). ``rule`` says which rule fired."""
-    return mask_messages(read_table(spark, base, "chat_messages"), buttons, rules)
-
-
-def mask_messages(m: DataFrame, buttons: list[str] = BUTTON_TEXTS,
-                  rules: list[tuple[str, str, str]] = MASK_RULES) -> DataFrame:
-    """Boilerplate masking of a chat message table (see :func:`chat_boilerplate_mask`)."""
-    m = m.where(F.col("text").isNotNull())
-    keys = sorted({_python_key(b) for b in buttons})
-    key = message_key(F.col("text"))
-    k = m.select("message_id", "issue_id", "sender", "text", key.alias("_key"))
-    rule = F.when(F.col("_key").isin(*keys), F.lit("button"))
-    masked = F.when(F.col("_key").isin(*keys), F.lit(""))
+    A button answer is a client's message that repeats, but for case, accents and
+    punctuation, a text that the bot sends: pressing a button sends its label."""
+    k = m.where(F.col("text").isNotNull()).select(
+        "message_id", "issue_id", "sender", "text", message_key(F.col("text")).alias("_key"),
+        lower_trim("sender").alias("_who"),
+    )
+    offered = k.where(F.col("_who") == "bot").select("_key", F.lit("client").alias("_who"), F.lit(True).alias("_button")).distinct()
+    k = k.join(offered, ["_key", "_who"], "left")
+    rule = F.when(F.col("_button"), F.lit("button"))
+    masked = F.when(F.col("_button"), F.lit(""))
     for name, repl, pat in rules:
         hit = F.col("_key").rlike(pat)
         rule = rule.when(hit, F.lit(name))
@@ -294,9 +275,9 @@ def mask_messages(m: DataFrame, buttons: list[str] = BUTTON_TEXTS,
 def _mask_sql() -> str:
     key = ("trim(regexp_replace(regexp_replace(strip_accents(lower(regexp_replace(text, "
            f"'{LETTER_ENTITY}', '\\1', 'g'))), '[^a-z0-9]+', ' ', 'g'), '\\s+', ' ', 'g'))")
-    keys = ", ".join("'" + _python_key(b) + "'" for b in sorted(set(BUTTON_TEXTS)))
-    rule = [f"WHEN k IN ({keys}) THEN 'button'"] + [f"WHEN regexp_matches(k, '{p}') THEN '{n}'" for n, _, p in MASK_RULES]
-    masked = [f"WHEN k IN ({keys}) THEN ''"] + [f"WHEN regexp_matches(k, '{p}') THEN '{r}'" for _, r, p in MASK_RULES]
+    button = "lower(trim(sender)) = 'client' AND k IN (SELECT k FROM m WHERE lower(trim(sender)) = 'bot')"
+    rule = [f"WHEN {button} THEN 'button'"] + [f"WHEN regexp_matches(k, '{p}') THEN '{n}'" for n, _, p in MASK_RULES]
+    masked = [f"WHEN {button} THEN ''"] + [f"WHEN regexp_matches(k, '{p}') THEN '{r}'" for _, r, p in MASK_RULES]
     return f"""
 WITH m AS (SELECT message_id, issue_id, sender, text, {key} AS k FROM chat_messages WHERE text IS NOT NULL)
 SELECT message_id, issue_id, sender, CASE {' '.join(masked)} ELSE text END AS masked,

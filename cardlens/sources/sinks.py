@@ -32,7 +32,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_delimited(df: DataFrame, path: str, sep: str = ";", single_file: bool = True) -> None:
     """Overwrite a headed delimited file set; ``single_file`` gathers one part file,
     which a reader downstream may require (its size is the result's size)."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("header", True).option("sep", sep).option("emptyValue", "").csv(path)
 
 

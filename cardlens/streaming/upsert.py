@@ -57,6 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def start_upsert_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                         file_glob: str = "card_auths*.parquet", buckets: int = 256,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
@@ -85,6 +90,9 @@ def card_auths_upsert_stream(spark: SparkSession, base: str, out: str | None = N
 
     root = out or default_output(spark, "card_auths_upsert_stream")
     target = os.path.join(root, "target")
-    q = start_upsert_stream(spark, base, target, os.path.join(root, "checkpoint"), file_glob="card_auths.parquet")
+    # The table is one file or, when large, a folder of part files.
+    source = os.path.join(base, "card_auths.parquet")
+    source, files = (source, "*.parquet") if is_folder(spark, source) else (base, "card_auths.parquet")
+    q = start_upsert_stream(spark, source, target, os.path.join(root, "checkpoint"), file_glob=files)
     q.awaitTermination()
     return spark.read.parquet(target).select(*TARGET_COLUMNS)

@@ -1,4 +1,3 @@
-import math
 
 from pyspark.sql import functions as F
 
@@ -58,7 +57,6 @@ def test_coverage_and_sentiment(spark):
     for r in sent:
         assert -1 < r["compound"] < 1
         assert r["band"] == ("negative" if r["compound"] <= -0.05 else "positive" if r["compound"] >= 0.05 else "neutral")
-    assert math.isclose(max(r["compound"] for r in sent), max(r["compound"] for r in sent))
 
 
 def test_boilerplate_mask_matches_sql(spark):
@@ -67,10 +65,10 @@ def test_boilerplate_mask_matches_sql(spark):
 
 def test_boilerplate_mask_rules(spark):
     # Made-up chat lines for the test.
-    rows = [(1, 10, "bot", " &Eacute; outra coisa "), (2, 10, "client", "moro na Rua das Flores"),
+    rows = [(1, 10, "client", " &Eacute; outra coisa "), (2, 10, "client", "moro na Rua das Flores"),
             (3, 10, "bot", "veja https://example.org/x"), (4, 10, "bot", "seu protocolo é 123"),
-            (5, 10, "client", "minha fatura veio errada"), (6, 10, "bot", "código WI5ABC12")]
+            (5, 10, "client", "minha fatura veio errada"), (6, 10, "Bot ", "É outra coisa?"), (7, 10, "agent", "é outra coisa")]
     df = spark.createDataFrame(rows, "message_id long, issue_id long, sender string, text string")
     got = {r["message_id"]: (r["masked"], r["rule"]) for r in job.mask_messages(df).collect()}
     assert got == {1: ("", "button"), 2: ("endereço", "address"), 3: ("url", "url"), 4: ("", "blank"),
-                   5: ("minha fatura veio errada", None), 6: ("código", "code")}
+                   5: ("minha fatura veio errada", None), 6: ("É outra coisa?", None), 7: ("é outra coisa", None)}
