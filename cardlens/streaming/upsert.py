@@ -7,9 +7,11 @@ micro-batch emits only the keys it changed (update mode); ``foreachBatch``
 merges them into a Parquet target partitioned by a hash bucket of the key,
 rewriting only the buckets the batch touched (dynamic partition overwrite).
 
-Restarts resume from the checkpoint. A batch that is re-run after a failure
-merges the same updates again; "newest loaded_at wins" is idempotent, so the
-target ends the same as after one uninterrupted run.
+Restarts resume from the checkpoint. A batch is first merged into a staging
+folder and then published bucket by bucket. If it stops before the staging folder
+is complete, the target is untouched and the batch merges anew; if it stops
+later, the next run publishes the staged result again. Either way the target ends
+the same as after one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -38,14 +40,17 @@ def newest_per_key(df: DataFrame) -> DataFrame:
 def merge_batch(updates: DataFrame, target: str, buckets: int, staging: str) -> None:
     """Merge changed rows into the bucketed target (newest loaded_at wins)."""
     spark = updates.sparkSession
-    upd = updates.select(*TARGET_COLUMNS).withColumn("bucket", bucket_of(F.col("transaction_id"), buckets))
-    merged = upd
-    if path_exists(spark, target):
-        touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-        old = spark.read.parquet(target).where(F.col("bucket").isin(touched)).select(*TARGET_COLUMNS, "bucket")
-        merged = old.unionByName(upd)
-    result = newest_per_key(merged.drop("bucket")).withColumn("bucket", bucket_of(F.col("transaction_id"), buckets))
-    result.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    # A finished staging folder means that an earlier run of this batch stopped while it
+    # replaced buckets. The target may lack rows then, so the staged result is published again.
+    if not path_exists(spark, os.path.join(staging, "_SUCCESS")):
+        upd = updates.select(*TARGET_COLUMNS).withColumn("bucket", bucket_of(F.col("transaction_id"), buckets))
+        merged = upd
+        if path_exists(spark, target):
+            touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
+            old = spark.read.parquet(target).where(F.col("bucket").isin(touched)).select(*TARGET_COLUMNS, "bucket")
+            merged = old.unionByName(upd)
+        result = newest_per_key(merged.drop("bucket")).withColumn("bucket", bucket_of(F.col("transaction_id"), buckets))
+        result.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
 
