@@ -2,9 +2,8 @@
 
 The raw extract re-sends a transaction when its status is corrected, so every
 purchase measure starts from the latest version of each ``transaction_id``.
-The latest version is picked with a hash aggregate (``max_by``) rather than a
-window, so the shuffle carries one partially-aggregated row per transaction and
-map-side combine absorbs repeats.
+The latest version is picked with an aggregate (``max_by``) rather than a window,
+so repeats are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ def latest_version(df: DataFrame, key: str = "transaction_id", order: str = "loa
     packed = F.struct(*[F.col(c) for c in cols])
     return (
         df.groupBy(key)
-        .agg(F.max_by(packed, F.col(order)).alias("_row"))
+        .agg(F.max_by(packed, F.struct(order)).alias("_row"))
         .select("_row.*")
     )
 
@@ -60,12 +59,14 @@ def approved_purchases(card_auths: DataFrame, extra: list[str] | None = None,
 
     ``start``/``end`` restrict to UTC days after the latest version is chosen.
     """
-    keep = ["transaction_id", "customer_id", "source", "authorised_at", "loaded_at", "amount",
-            "is_withdrawal", "is_cancelled", "is_topup", "txn_type", "status"]
-    for c in extra or []:
-        if c not in keep:
-            keep.append(c)
-    latest = latest_version(card_auths.select(*keep)).where(is_approved_purchase())
+    extra = [c for c in extra or [] if c not in ("transaction_id", "customer_id", "authorised_at", "amount")]
+    purchase = F.struct("customer_id", "authorised_at", "amount", *extra)
+    # Approval is decided row by row before the shuffle: a version that is no purchase travels without its columns.
+    versions = card_auths.select(
+        "transaction_id", "loaded_at", F.when(is_approved_purchase(), purchase).alias("purchase"))
+    newest = F.max_by("purchase", F.struct("loaded_at")).alias("purchase")
+    latest = versions.groupBy("transaction_id").agg(newest).where(F.col("purchase").isNotNull()).select(
+        "transaction_id", "purchase.*")
     if start is not None and end is not None:
         latest = latest.where(in_utc_days("authorised_at", start, end))
     return latest.select(
@@ -74,7 +75,7 @@ def approved_purchases(card_auths: DataFrame, extra: list[str] | None = None,
         "authorised_at",
         utc_day("authorised_at").alias("day"),
         "amount",
-        *[c for c in (extra or []) if c not in ("customer_id", "authorised_at", "amount", "transaction_id")],
+        *extra,
     )
 
 

@@ -1,17 +1,14 @@
 """Authorisations applied as upserts keyed by transaction_id, as they arrive.
 
-The stream keeps, in its state store, the newest version of each transaction
-(a streaming ``max_by`` on loaded_at), so a late arrival carrying an older
-loaded_at never replaces a newer one and exact repeats change nothing. Each
-micro-batch emits only the keys it changed (update mode); ``foreachBatch``
-merges them into a Parquet target partitioned by a hash bucket of the key,
-rewriting only the buckets the batch touched (dynamic partition overwrite).
-
-Restarts resume from the checkpoint. A batch is first merged into a staging
-folder and then published bucket by bucket. If it stops before the staging folder
-is complete, the target is untouched and the batch merges anew; if it stops
-later, the next run publishes the staged result again. Either way the target ends
-the same as after one uninterrupted run.
+The stream appends every arriving row to a folder of changes: a map-only job without
+state, whatever the length of the history. :func:`current_rows` merges the changes: of
+each transaction the version loaded last counts, so a late arrival of an older version
+never replaces a newer one.
+
+A restart resumes from the checkpoint. A batch that stopped half-way is appended again;
+the merge sees its repeated rows once, so the table equals that of one uninterrupted run.
+Nothing is ever overwritten or deleted. To keep the folder small, stop the stream, write
+``current_rows`` to a new folder and go on there with the same checkpoint.
 """
 
 from __future__ import annotations
@@ -21,45 +18,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.sources.tables import SCHEMAS
+from cardlens.sources.sinks import default_output
+from cardlens.sources.tables import SCHEMAS, table_path
 
 TARGET_COLUMNS = ["transaction_id", "customer_id", "account_id", "authorised_at", "loaded_at", "amount", "status"]
 
 
-def bucket_of(key: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 def newest_per_key(df: DataFrame) -> DataFrame:
+    """The version of each transaction with the greatest ``loaded_at``; one without a load time counts as oldest."""
     packed = F.struct(*[F.col(c) for c in TARGET_COLUMNS if c != "transaction_id"])
-    return df.groupBy("transaction_id").agg(F.max_by(packed, F.col("loaded_at")).alias("_row")).select(
-        "transaction_id", "_row.*"
-    )
-
-
-def merge_batch(updates: DataFrame, target: str, buckets: int, staging: str) -> None:
-    """Merge changed rows into the bucketed target (newest loaded_at wins)."""
-    spark = updates.sparkSession
-    # A finished staging folder means that an earlier run of this batch stopped while it
-    # replaced buckets. The target may lack rows then, so the staged result is published again.
-    if not path_exists(spark, os.path.join(staging, "_SUCCESS")):
-        upd = updates.select(*TARGET_COLUMNS).withColumn("bucket", bucket_of(F.col("transaction_id"), buckets))
-        merged = upd
-        if path_exists(spark, target):
-            touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-            old = spark.read.parquet(target).where(F.col("bucket").isin(touched)).select(*TARGET_COLUMNS, "bucket")
-            merged = old.unionByName(upd)
-        result = newest_per_key(merged.drop("bucket")).withColumn("bucket", bucket_of(F.col("transaction_id"), buckets))
-        result.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    newest = F.max_by(packed, F.struct("loaded_at")).alias("_row")
+    return df.groupBy("transaction_id").agg(newest).select("transaction_id", "_row.*")
+
+
+def current_rows(spark: SparkSession, changes: str) -> DataFrame:
+    """The table as it stands after all changes: one row per transaction_id."""
+    return newest_per_key(spark.read.schema(SCHEMAS["card_auths"]).parquet(changes).select(*TARGET_COLUMNS))
+
+
+def append_changes(batch: DataFrame, changes: str) -> None:
+    batch.select(*TARGET_COLUMNS).write.mode("append").parquet(changes)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -67,37 +45,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def start_upsert_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                        file_glob: str = "card_auths*.parquet", buckets: int = 256,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+def start_upsert_stream(spark: SparkSession, source_dir: str, changes: str, checkpoint: str,
+                        file_glob: str = "card_auths*.parquet", max_files_per_trigger: int | None = None,
+                        available_now: bool = True):
     """Start the stream over Parquet files in ``source_dir`` matching ``file_glob``."""
     reader = spark.readStream.schema(SCHEMAS["card_auths"]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    latest = newest_per_key(stream.select(*TARGET_COLUMNS))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merge_batch(batch, target, buckets, os.path.join(checkpoint, "staging", f"batch={batch_id}"))
-
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", os.path.join(checkpoint, "stream"))
-    writer = writer.foreachBatch(apply)
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, _: append_changes(batch, changes))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def card_auths_upsert_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the upsert stream over the authorisation table until it has read all
-    rows and return the target table (one row per transaction_id)."""
-    from cardlens.sources.sinks import default_output
-
+    rows and return the merged table (one row per transaction_id)."""
     root = out or default_output(spark, "card_auths_upsert_stream")
-    target = os.path.join(root, "target")
+    changes = os.path.join(root, "changes")
     # The table is one file or, when large, a folder of part files.
-    source = os.path.join(base, "card_auths.parquet")
+    source = table_path(base, "card_auths")
     source, files = (source, "*.parquet") if is_folder(spark, source) else (base, "card_auths.parquet")
-    q = start_upsert_stream(spark, source, target, os.path.join(root, "checkpoint"), file_glob=files)
-    q.awaitTermination()
-    return spark.read.parquet(target).select(*TARGET_COLUMNS)
+    start_upsert_stream(spark, source, changes, os.path.join(root, "checkpoint"), file_glob=files).awaitTermination()
+    return current_rows(spark, changes)

@@ -85,15 +85,15 @@ def test_upsert_stream_restart_equals_batch(spark, scratch):
     for k in range(3):
         land(k)
     target, ckpt = os.path.join(scratch, "target"), os.path.join(scratch, "ckpt")
-    upsert.start_upsert_stream(spark, src, target, ckpt, max_files_per_trigger=1, buckets=8).awaitTermination()
+    upsert.start_upsert_stream(spark, src, target, ckpt, max_files_per_trigger=1).awaitTermination()
     for k, p in enumerate(parts[3:], start=3):
         p.coalesce(1).write.parquet(os.path.join(scratch, f"tmp{k}"))
         land(k)
     # The re-sent first file (a repeat of rows already applied) changes nothing.
     auths.limit(200).coalesce(1).write.parquet(os.path.join(scratch, "tmp9"))
     land(9)
-    upsert.start_upsert_stream(spark, src, target, ckpt, max_files_per_trigger=1, buckets=8).awaitTermination()
-    got = spark.read.parquet(target).select(*upsert.TARGET_COLUMNS)
+    upsert.start_upsert_stream(spark, src, target, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = upsert.current_rows(spark, target)
     want = latest_version(auths.select(*upsert.TARGET_COLUMNS))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
