@@ -63,6 +63,17 @@ def t_two_sided(t: float | None, df: float | None) -> float | None:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
+def t_quantile(p: float, df: float) -> float:
+    """The value that Student's t stays below with probability ``p`` (at least one half), by bisection."""
+    low, high = 0.0, 1.0
+    while t_two_sided(high, df) > 2 * (1 - p):
+        high *= 2
+    for _ in range(200):
+        mid = (low + high) / 2
+        low, high = (mid, high) if t_two_sided(mid, df) > 2 * (1 - p) else (low, mid)
+    return high
+
+
 def normal_two_sided(z: float | None) -> float | None:
     if z is None or z != z:
         return None

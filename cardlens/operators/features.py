@@ -12,9 +12,14 @@ from cardlens.operators.ranking import exact_quantiles
 from cardlens.operators.sampling import hash_unit
 
 
+def infinite_to_zero(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.withColumns({c: F.when(F.abs(F.col(c).cast("double")) == float("inf"), 0.0).otherwise(F.col(c)) for c in cols})
+
+
 def median_fill(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None) -> DataFrame:
-    """Nulls and NaN replaced by each column's exact median (of ``fit_on`` rows when given)."""
-    src = fit_on if fit_on is not None else df
+    """Infinities replaced by 0, then nulls and NaN by each column's exact median (of ``fit_on`` rows when given)."""
+    df = infinite_to_zero(df, cols)
+    src = infinite_to_zero(fit_on, cols) if fit_on is not None else df
     med = exact_quantiles(to_long(src, [], cols), ["column_name"], "value", [0.5], ["m"]).drop("n")
     row = med.groupBy().pivot("column_name", cols).agg(F.first("m")).select([F.col(c).alias(f"_med_{c}") for c in cols])
     out = with_scalars(df, row)
@@ -34,6 +39,17 @@ def standardise(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None)
     return out.drop(*[f"_mu_{c}" for c in cols], *[f"_sd_{c}" for c in cols])
 
 
+def robust_scale(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(x - median) / (p75 - p25) per column, with exact quantiles (a spread of 0 leaves the centred value)."""
+    q = exact_quantiles(to_long(df, [], cols), ["column_name"], "value", [0.25, 0.5, 0.75], ["low", "mid", "high"])
+    row = q.groupBy().pivot("column_name", cols).agg(F.first("low").alias("low"), F.first("mid").alias("mid"), F.first("high").alias("high"))
+    out = with_scalars(df, row.select([F.col(c).alias(f"_q_{c}") for c in row.columns]))
+    for c in cols:
+        spread = F.col(f"_q_{c}_high") - F.col(f"_q_{c}_low")
+        out = out.withColumn(c, (F.col(c) - F.col(f"_q_{c}_mid")) / F.when(spread > 0, spread).otherwise(F.lit(1.0)))
+    return out.drop(*[f"_q_{c}" for c in row.columns])
+
+
 def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
