@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm.common import running_total, stored, table
+from cardlens.llm.common import running_total, table
+from cardlens.session import checkpoint_dir
 
 SHARDS = 24
 DIMENSION_BITS = 48
 ROUND_BITS = 10
 TOLERANCE = 0.001
+SLICE_ROWS = 20_000
 
 
 @dataclass
@@ -126,7 +129,7 @@ def grow_tree(points: DataFrame, dimensions: list[str], shards: int) -> list[Nod
 
 
 def shard_documents(docs: DataFrame, shards: int | None = SHARDS, target_bytes: int | None = None) -> DataFrame:
-    """Add ``size``, ``text_crc32``, ``shard`` and ``slot`` to each row of ``docs``.
+    """The rows of ``docs``, texts included, with ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. The table is split at weighted
     medians along the widest of language, source and text length until there are
@@ -135,27 +138,28 @@ def shard_documents(docs: DataFrame, shards: int | None = SHARDS, target_bytes:
     share all metadata, repeated rows included, are spread by a hash, so a source with a
     third of the table or a large group of copies is split like any other; only rows
     equal in every column but with the same hash could share a place. ``slot`` counts from 0
-    in each shard. An empty table gives an empty result.
+    in each shard. An empty table gives an empty result. The rows are written once to the folder
+    for checkpoints, by columns, so that the tree reads no texts.
     """
     text = F.coalesce("text", F.lit(""))
     row = F.xxhash64("doc_id", F.monotonically_increasing_id())
     measured = docs.withColumns({"size": F.octet_length(text).cast("long") + 8, "text_crc32": F.crc32(text.cast("binary")), "_row": row})
-    placed = stored(
-        measured.drop("text").withColumns(
-            {
-                "_lang": category(F.col("lang"), F.xxhash64("_row", F.lit(1))),
-                "_source": category(F.col("source"), F.xxhash64("_row", F.lit(2))),
-                "_length": magnitude(F.col("size"), F.xxhash64("_row", F.lit(3))),
-            }
-        )
-    )
+    path = f"{checkpoint_dir(docs.sparkSession)}/shards-{uuid.uuid4().hex}"
+    measured.withColumns(
+        {
+            "_lang": category(F.col("lang"), F.xxhash64("_row", F.lit(1))),
+            "_source": category(F.col("source"), F.xxhash64("_row", F.lit(2))),
+            "_length": magnitude(F.col("size"), F.xxhash64("_row", F.lit(3))),
+        }
+    ).write.parquet(path)
+    placed = docs.sparkSession.read.parquet(path)
     rows, total = placed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     if target_bytes:
         shards = max(1, -(-total // target_bytes))
     leaves = grow_tree(placed, ["_length", "_source", "_lang"], shards)
     shard = _number(leaves, {n.first: F.lit(n.first) for n in leaves}).cast("int")
     numbered = placed.withColumns({"shard": shard, "_one": F.lit(1)})
-    slots = running_total(numbered, "shard", ["_row"], "_one", rows)
+    slots = running_total(numbered, "shard", ["_row"], "_one", rows, slice_rows=SLICE_ROWS)
     return slots.withColumnRenamed("before", "slot").drop("_row", "_lang", "_source", "_length", "_one")
 
 

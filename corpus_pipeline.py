@@ -58,7 +58,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and place of every text."""
+    """Every text with its shard and its place there."""
     return shard_documents(docs.select("doc_id", "text", "lang", "source"))
 
 

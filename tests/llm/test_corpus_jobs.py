@@ -139,7 +139,8 @@ def test_shards_are_even_and_gapless(docs, spark):
     sizes = [sorted(r.slot for r in placed if r.shard == k) for k in range(6)]
     assert sum(map(len, sizes)) == 2400 and all(s == list(range(len(s))) for s in sizes)
     assert max(map(len, sizes)) - min(map(len, sizes)) <= 8
-    assert shard_documents(docs.drop("size", "shard")).count() == docs.count()
+    given = docs.select("doc_id", "text", "lang", "source")
+    assert sorted(shard_documents(given).select(given.columns).collect(), key=lambda r: r.doc_id) == given.orderBy("doc_id").collect()
     assert shard_documents(same, target_bytes=100_000).select("shard").distinct().count() == 3
     assert shard_documents(same.limit(0)).count() == 0
 

@@ -16,3 +16,5 @@ def test_stages_keep_columns_and_act(spark, tmp_path):
             assert docs.columns == corpus_pipeline.COLUMNS
     assert counts[0] > counts[1] > counts[2] > counts[3] > 0.7 * counts[0]
     assert counts[4] == counts[5] and {"shard", "slot"} <= set(docs.columns)
+    mixed = spark.read.parquet(str(tmp_path / "3")).select("doc_id", "text")
+    assert mixed.exceptAll(docs.select("doc_id", "text")).isEmpty()
