@@ -1,106 +1,159 @@
-"""Remove runs of lines that an earlier document already has, by winnowing over line hashes."""
+"""Remove passages that an earlier document already has, inside lines or across them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm.common import table, word_count
+from cardlens.llm.common import broadcast_if_small, table, word_count
 
 MIN_WORDS = 50
+BLANKS = "\\x20\\x09-\\x0D"
+SPARSITY = 11
 
 
-def _equal_lead(a: Column, b: Column) -> Column:
-    """Number of leading elements that two arrays share."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first_difference = F.array_position(same, F.lit(False)).cast("int")
-    return F.when(first_difference > 0, first_difference - 1).otherwise(F.size(same))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """``line`` number, ``hash`` and ``words`` of each line, with the rows of a document in one partition."""
-    split = F.transform(
-        F.split("text", "\n"), lambda line: F.struct(F.xxhash64(F.trim(line)).alias("hash"), word_count(line).alias("words"))
-    )
-    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "_text", F.posexplode(split).alias("line", "_"))
-    return lines.select("doc_id", "_text", "line", "_.*").repartition("doc_id", "_text").dropDuplicates(["doc_id", "_text", "line"])
+def _pairs(p: Column, q: Column) -> Column:
+    return F.zip_with(p, q, lambda a, b: F.struct(a.alias("p"), b.alias("q")))
+
+
+def word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), f"[{BLANKS}]+"), lambda word: F.xxhash64(word))
 
 
-def line_fingerprints(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The line that stands for each window of lines.
+def _run_hash(hashes: Column, start: Column, words: int) -> Column:
+    return F.xxhash64(F.slice(hashes, start + 1, F.lit(words)))
 
-    From every line on, a window takes in lines until it has ``min_words`` words. Its line with the smallest hash is
-    chosen, the last one of equals. So two documents that share a run of at least ``min_words`` words in whole lines choose
-    the same line there, a single long line included. ``window`` is the hash of all lines of the window.
+
+def anchors(hashes: Column, min_words: int, width: int) -> Column:
+    """Start and hash of chosen runs of ``width`` words.
+
+    A run is chosen if the hash of its first word meets a condition, or if none of the ``min_words - width`` words before
+    it does either. So every passage of ``min_words`` words holds a chosen run, and the same one wherever it stands.
     """
-    document = Window.partitionBy("doc_id", "_text")
-    earlier = document.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumns(
-        {"start": F.coalesce(F.sum("words").over(earlier), F.lit(0)), "total": F.sum("words").over(document)}
-    )
-    window = document.orderBy("start").rangeBetween(0, min_words - 1)
-    counts = F.col("words") > 0
-    lines = lines.withColumns(
-        {
-            "window": F.xxhash64(F.collect_list(F.when(counts, F.col("hash"))).over(window)),
-            "chosen": -F.min(F.when(counts, F.struct("hash", (-F.col("line")).alias("last")))).over(window)["last"],
-        }
-    )
-    full = lines.where(counts & (F.col("start") + min_words <= F.col("total")))
-    return full.select("doc_id", "_text", F.col("chosen").alias("line"), "window")
-
-
-def with_neighbours(places: DataFrame, lines: DataFrame, reach: int) -> DataFrame:
-    """Add the hashes of up to ``reach`` lines ``before`` (nearest first) and ``after`` each place."""
-    in_order = Window.partitionBy("doc_id", "_text").orderBy("line")
-    around = lines.select(
-        "doc_id",
-        "_text",
-        "line",
-        F.reverse(F.collect_list("hash").over(in_order.rowsBetween(-reach, -1))).alias("before"),
-        F.collect_list("hash").over(in_order.rowsBetween(1, reach)).alias("after"),
+    reach = min_words - width + 1
+    marked = F.array_compact(F.transform(hashes, lambda h, i: F.when(F.pmod(h, F.lit(SPARSITY)) == 0, i)))
+
+    def chosen(at: Column) -> Column:
+        before, after = F.concat(F.array(F.lit(-1)), at), F.concat(at, F.array(F.size(hashes)))
+        gaps = F.filter(_pairs(before, after), lambda g: g["q"] - g["p"] > reach)
+        bare = F.flatten(F.transform(gaps, lambda g: F.sequence(g["p"] + reach, g["q"] - 1)))
+        return F.filter(F.concat(at, bare), lambda i: i <= F.size(hashes) - width)
+
+    return F.transform(_let(marked, chosen), lambda i: F.struct(i.alias("at"), _run_hash(hashes, i, width).alias("run")))
+
+
+def _without(text: Column, starts: Column, min_words: int) -> Column:
+    """``text`` without the ``min_words`` words from each of the ascending ``starts`` on.
+
+    A start marked ``near`` overlaps its first copy and counts only at the start of a line. A line break on either side
+    of a removed passage stays.
+    """
+    blank = lambda token: F.regexp_extract(token, f"^[{BLANKS}]*", 0)
+    breaks = lambda token: F.contains(blank(token), F.lit("\n"))
+
+    def rebuild(tokens: Column) -> Column:
+        count = F.size(tokens)
+        cuts = F.transform(F.filter(starts, lambda s: ~s["near"] | breaks(F.get(tokens, s["at"]))), lambda s: s["at"])
+
+        def spans(at: Column) -> Column:
+            begin = F.concat(F.array(F.lit(0)), F.transform(at, lambda s: s + min_words))
+            return F.filter(_pairs(begin, F.concat(at, F.array(count))), lambda k: k["q"] > k["p"])
+
+        def join(kept: Column) -> Column:
+            def piece(k: Column, number: Column) -> Column:
+                own = F.get(tokens, k["p"])
+                cut = F.get(tokens, F.get(kept, number - 1)["q"])
+                lead = F.when(k["p"] == 0, blank(own)).when(number == 0, "").when(breaks(own) | ~breaks(cut), blank(own)).otherwise(blank(cut))
+                words = F.array_join(F.slice(tokens, k["p"] + 1, k["q"] - k["p"]), "")
+                end = F.when(k["q"] == count, F.regexp_extract(text, f"[{BLANKS}]*\\z", 0)).otherwise("")
+                return F.concat(lead, F.ltrim(words, F.lit(" \t\n\x0b\f\r")), end)
+
+            return F.array_join(F.transform(kept, piece), "")
+
+        return _let(_let(cuts, spans), join)
+
+    return _let(F.regexp_extract_all(text, F.lit(f"[{BLANKS}]*[^{BLANKS}]+"), F.lit(0)), rebuild)
+
+
+def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """``starts`` of the windows of ``min_words`` words that an earlier place has too, for each document with any.
+
+    Hashes of few short runs tell which parts of the texts may repeat; only there, every window is compared.
+    """
+    width = max(1, min_words // 3)
+    key = ["doc_id", "_text"]
+    long = docs.where(word_count(F.col("text")) >= min_words)
+    runs = long.select(*key, F.explode(_let(word_hashes(F.col("text")), lambda h: anchors(h, min_words, width))).alias("_")).select(*key, "_.*")
+    repeated = broadcast_if_small(runs.groupBy("run").agg(F.count("*").alias("copies")).where("copies > 1").select("run"))
+    parts = runs.join(repeated, "run", "left_semi").groupBy(*key).agg(F.collect_set("at").alias("_at"))
+
+    def windows(hashes: Column) -> Column:
+        last = F.size(hashes) - min_words
+        around = F.transform(
+            F.col("_at"), lambda i: F.sequence(F.greatest(F.lit(0), i + width - min_words), F.least(i, last))
+        )
+        return F.transform(
+            F.array_distinct(F.flatten(around)), lambda i: F.struct(i.alias("at"), _run_hash(hashes, i, min_words).alias("window"))
+        )
+
+    every = (
+        long.join(broadcast_if_small(parts), key)
+        .select(*key, F.explode(_let(word_hashes(F.col("text")), windows)).alias("_"))
+        .select(*key, "_.*")
     )
-    return places.join(around, ["doc_id", "_text", "line"])
+    place = F.struct(*key, "at")
+    first = every.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("_text") == F.col("first._text"))
+    near = same & (F.col("at") < F.col("first.at") + min_words)
+    later = every.join(first.drop("copies"), "window").where(place > F.col("first"))
+    return later.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", near.alias("near")))).alias("_starts"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Drop later copies of runs of whole lines with at least ``min_words`` words; add ``removed_lines``.
+    """Drop later copies of passages with at least ``min_words`` words; add ``removed_lines`` and ``removed_words``.
 
-    The first copy, by ``doc_id`` and then line, stays. Lines are compared without outer blanks. Shorter repeats stay, as do null
-    and empty texts and rows without a ``doc_id``. Rows equal in ``doc_id`` and text count as one document and are treated
-    alike. A text that only repeats others ends up empty.
+    A passage may start and end anywhere in a line and run over several; blanks, line breaks and empty lines between its
+    words don't matter. The first copy, by ``doc_id`` and then place, stays. Shorter repeats stay, as do null and empty
+    texts and rows without a ``doc_id``. Rows equal in ``doc_id`` and text count as one document and are treated alike.
+    Where a passage overlaps its own copy, as in a line said over and over, it is cut at the start of a line only. A text
+    that only repeats others ends up empty.
     """
-    docs = docs.drop("removed_lines", "_text").withColumn("_text", F.xxhash64("text"))
-    lines = document_lines(docs)
-    chosen = line_fingerprints(lines, min_words)
-    place = F.struct("doc_id", "_text", "line")
-    first = chosen.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("_copies")).where("_copies > 1")
-    repeats = chosen.join(first, "window").where(place > F.col("first")).select("window", "doc_id", "_text", "line")
-    # Only lines that repeat need their neighbours.
-    original = with_neighbours(first.select("window", "first.*"), lines, min_words).select(
-        "window", F.col("before").alias("_before"), F.col("after").alias("_after")
+    docs = docs.drop("removed_lines", "removed_words").withColumn("_text", F.xxhash64("text"))
+    named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    equal = named.groupBy("_text").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
+    marked = docs.join(broadcast_if_small(equal.drop("_last")), "_text", "left").withColumn(
+        "_copy", F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False))
     )
-    repeats = with_neighbours(repeats, lines, min_words).join(original, "window")
-    run = F.sequence(
-        F.col("line") - _equal_lead(F.col("before"), F.col("_before")),
-        F.col("line") + _equal_lead(F.col("after"), F.col("_after")),
+    originals = marked.where("NOT _copy AND doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "_text", "text")
+    starts = repeated_windows(originals, min_words)
+    text = (
+        F.when(F.col("_copy") & (word_count(F.col("text")) >= min_words), "")
+        .when(F.col("_starts").isNotNull(), _without(F.col("text"), F.col("_starts"), min_words))
+        .otherwise(F.col("text"))
     )
-    removed = repeats.groupBy("doc_id", "_text").agg(F.array_distinct(F.flatten(F.collect_set(run))).alias("_removed"))
-    every = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_removed"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n")
+    lines = lambda c: F.when(F.col(c) == "", 0).otherwise(F.size(F.split(c, "\n")))
+    changed = F.col("_new") != F.col("text")
     return (
-        docs.join(removed, ["doc_id", "_text"], "left")
+        marked.join(starts, ["doc_id", "_text"], "left")
+        .withColumn("_new", text)
         .withColumns(
             {
-                "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text),
-                "removed_lines": F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")),
+                "removed_lines": F.when(changed, lines("text") - lines("_new")).otherwise(0),
+                "removed_words": F.when(changed, word_count(F.col("text")) - word_count(F.col("_new"))).otherwise(0),
             }
         )
-        .select(*[c for c in docs.columns if c != "_text"], "removed_lines")
+        .withColumn("text", F.col("_new"))
+        .select(*[c for c in docs.columns if c != "_text"], "removed_lines", "removed_words")
     )
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without the runs of lines that earlier documents have."""
+    """All documents without the passages that earlier documents have."""
     return remove_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -170,6 +171,30 @@ def test_repeated_lines_go_once_seen(spark):
     assert texts == dict(rows) | {2: "b\nc", 4: "w\nu", 7: "so so"}
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    # Made-up texts: the passage starts and ends inside lines, once with other line breaks; 49 words stay.
+    words = [f"w{i}" for i in range(50)]
+    passage, broken = " ".join(words), "\n\n".join([" ".join(words[:20]), " ".join(words[20:])])
+    rows = [(1, f"one {passage} two"), (2, f"a b {passage} c\nd"), (3, f"e\n{broken} f"), (4, f"g {' '.join(words[1:])} h"), (5, f"{passage} i ")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "a b c\nd", 3: "e\nf", 4: rows[3][1], 5: "i "}
+    assert {r.doc_id: r.removed_words for r in got} == {1: 0, 2: 50, 3: 50, 4: 0, 5: 50}
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    docs = spark.read.parquet(f"{sf_dir()}/documents.parquet").select("doc_id", "text")
+    seen, left = set(), {}
+    for r in docs.where("text IS NOT NULL").orderBy("doc_id").collect():
+        words = re.findall(r"[^ \t-\r]+", r.text)
+        windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        gone = {j for i, w in enumerate(windows) if w in seen for j in range(i, i + 50)}
+        if len(set(windows)) == len(windows):  # texts that repeat themselves follow a rule of their own
+            left[r.doc_id] = [w for i, w in enumerate(words) if i not in gone]
+        seen.update(windows)
+    got = {r.doc_id: re.findall(r"[^ \t-\r]+", r.text) for r in remove_repeated_lines(docs).collect() if r.doc_id in left}
+    assert got == left
+
+
 def test_fingerprints_keep_their_guarantee():
     pick = random.Random(1)
     text = lambda n: "".join(pick.choice("ab ") for _ in range(n))
