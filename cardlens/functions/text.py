@@ -33,14 +33,41 @@ def clean_chat_text(text: Column, greetings: list[str] = GREETINGS) -> Column:
     t = fold_accents(F.lower(t))
     t = F.regexp_replace(t, SYMBOLS, "")
     t = F.regexp_replace(t, NOT_LETTER, " ")
-    g = greeting_pattern(greetings)
-    # Removing a greeting can bring two words together that form another one
-    # ("bom oi dia"). Every pass that changes the text takes at least one word,
-    # so as many passes as there are words leave no greeting at any depth.
-    t = F.trim(F.regexp_replace(t, r"\s+", " "))
-    return F.aggregate(
-        F.split(t, " "), t, lambda left, _: F.trim(F.regexp_replace(F.regexp_replace(left, g, " "), r"\s+", " "))
-    )
+    return without_greetings(F.trim(F.regexp_replace(t, r"\s+", " ")), greetings)
+
+
+def without_greetings(text: Column, greetings: list[str] = GREETINGS) -> Column:
+    """Remove greetings from a text of words parted by single spaces.
+
+    Removing one can bring two words together that form another one ("bom oi dia"). One pass over the text takes all
+    that stand in it; only where that leaves one is the text folded word by word."""
+    pattern = greeting_pattern(greetings)
+    once = F.trim(F.regexp_replace(F.regexp_replace(text, pattern, " "), r"\s+", " "))
+    # The one-element array makes Spark compute the text once, however often the lambda names it.
+    return F.get(F.transform(F.array(once), lambda t: F.when(t.rlike(pattern), _fold_greetings(t, greetings)).otherwise(t)), F.lit(0))
+
+
+def _fold_greetings(text: Column, greetings: list[str]) -> Column:
+    """Drop each greeting when its last word arrives. Only words that greetings are made of go on the stack; those with
+    the same ``run`` have no other word between them."""
+    parts = F.array(*[F.lit(w) for w in sorted({w for g in greetings for w in g.split()})])
+    words = F.split(text, " ")
+    places = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("i"), w.alias("w"))), lambda x: F.array_contains(parts, x["w"]))
+    marked = F.transform(places, lambda x, k: F.struct(x["i"].alias("i"), x["w"].alias("w"), (x["i"] - k).alias("run")))
+
+    def arrive(stack: Column, word: Column) -> Column:
+        out = F.concat(stack, F.array(word))
+        left = out
+        for size in sorted({len(g.split()) for g in greetings}):
+            tail = F.slice(out, F.greatest(F.size(out) - size + 1, F.lit(1)), F.lit(size))
+            said = F.array_join(F.transform(F.filter(tail, lambda x: x["run"] == word["run"]), lambda x: x["w"]), " ")
+            hit = said.isin([g for g in greetings if len(g.split()) == size])
+            left = F.when(hit, F.slice(out, F.lit(1), F.greatest(F.size(out) - size, F.lit(0)))).otherwise(left)
+        return left
+
+    kept = F.transform(F.aggregate(marked, F.slice(marked, 1, 0), arrive), lambda x: x["i"])
+    gone = F.array_except(F.transform(marked, lambda x: x["i"]), kept)
+    return F.get(F.transform(F.array(gone), lambda out: F.array_join(F.filter(words, lambda w, i: ~F.array_contains(out, i)), " ")), F.lit(0))
 
 
 def fold_lower(text: Column) -> Column:

@@ -20,6 +20,26 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(conf))
 
 
+def _slices(df: DataFrame, n: int, exprs: list) -> DataFrame:
+    """``df`` in ``n`` sorted ranges, numbered by ``_slice``.
+
+    The slices are used twice by the callers. Stored once, both uses see the same ones; planned twice, Spark would
+    sample the range bounds anew and the slices would differ.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n, *exprs).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
+def _with_offsets(rows: DataFrame, offsets: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Join the offsets of each slice and group; null groups count as one."""
+    there = {c: f"_of_{i}" for i, c in enumerate(group_cols)}
+    offsets = offsets.withColumnsRenamed(there | {"_slice": "_of"})
+    same = F.col("_slice") == F.col("_of")
+    for here, other in there.items():
+        same = same & F.col(here).eqNullSafe(F.col(other))
+    return rows.join(offsets, same).drop("_slice", "_of", *there.values())
+
+
 def row_number_within(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "rn",
                       num_partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row within its group, ordered by
@@ -30,10 +50,7 @@ def row_number_within(df: DataFrame, group_cols: list[str], order_cols: list, ou
     n = num_partitions or _partitions(df)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     group_exprs = [F.col(c) for c in group_cols]
-    # The slices are used twice below. Stored once, both uses see the same ones; planned
-    # twice, Spark would sample the range bounds anew and the slices would differ.
-    checkpoint_dir(df.sparkSession)
-    sliced = df.repartitionByRange(n, *group_exprs, *order_exprs).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sliced = _slices(df, n, [*group_exprs, *order_exprs])
     local_w = Window.partitionBy("_slice", *group_cols).orderBy(*order_exprs)
     numbered = sliced.withColumn("_local", F.row_number().over(local_w))
     sizes = numbered.groupBy("_slice", *group_cols).agg(F.max("_local").alias("_size"))
@@ -43,9 +60,9 @@ def row_number_within(df: DataFrame, group_cols: list[str], order_cols: list, ou
     )
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before_w), F.lit(0))).drop("_size")
     return (
-        numbered.join(offsets, ["_slice", *group_cols], "inner")
+        _with_offsets(numbered, offsets, group_cols)
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop("_slice", "_local", "_offset")
+        .drop("_local", "_offset")
     )
 
 
@@ -87,9 +104,7 @@ def running_total(df: DataFrame, order_cols: list, value_cols: list[str], group_
     group_cols = group_cols or []
     n = num_partitions or _partitions(df)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    sliced = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    sliced = _slices(df, n, [*[F.col(g) for g in group_cols], *order_exprs])
     local_w = Window.partitionBy("_slice", *group_cols).orderBy(*order_exprs).rowsBetween(
         Window.unboundedPreceding, 0
     )
@@ -102,7 +117,7 @@ def running_total(df: DataFrame, order_cols: list, value_cols: list[str], group_
         "_slice", *group_cols,
         *[F.coalesce(F.sum(f"_s_{c}").over(before_w), F.lit(0)).alias(f"_o_{c}") for c in value_cols],
     )
-    out = out.join(offsets, ["_slice", *group_cols], "inner")
+    out = _with_offsets(out, offsets, group_cols)
     for c in value_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_l_{c}") + F.col(f"_o_{c}")).drop(f"_l_{c}", f"_o_{c}")
-    return out.drop("_slice")
+    return out

@@ -1,12 +1,14 @@
 """Jobs and helpers on small made-up rows with answers written by hand."""
 
 import json
+import random
+import re
 
 from pyspark.sql import functions as F
 
-from cardlens.functions.text import clean_chat_text
+from cardlens.functions.text import clean_chat_text, greeting_pattern
 from cardlens.operators.members import latest_segment
-from cardlens.operators.ranking import row_number_within
+from cardlens.operators.ranking import row_number_within, running_total
 from cardlens.plans.customers import segment_transition_matrix
 from cardlens.plans.ingest import customer_score_documents, number_text
 from cardlens.plans.merchants import normalise_name
@@ -26,6 +28,19 @@ def test_row_numbers_have_no_gap_with_other_columns(spark):
     assert all(r.rows == r.numbers == r.last for r in by_source.collect())
 
 
+def test_running_totals_have_no_gap_with_other_columns(spark):
+    rows = spark.read.parquet(f"{sf_dir('0.1')}/card_auths.parquet").distinct().repartition(16)
+    rows = rows.select("source", "merchant", "category", F.xxhash64(*rows.columns).alias("h"), F.lit(1).alias("one"))
+    counted = running_total(rows, ["h"], ["one"], num_partitions=16).agg(F.countDistinct("cum_one"), F.max("cum_one")).first()
+    assert tuple(counted) == (rows.count(),) * 2
+
+
+def test_null_groups_are_numbered_too(spark):
+    rows = spark.createDataFrame([(g, i, 2) for i, g in enumerate(["a", None, None, "a", None])], "g string, i int, v int")
+    assert sorted(r.n for r in row_number_within(rows, ["g"], ["i"], out="n").where("g IS NULL").collect()) == [1, 2, 3]
+    assert sorted(r.cum_v for r in running_total(rows, ["i"], ["v"], ["g"]).where("g IS NULL").collect()) == [2, 4, 6]
+
+
 def test_greetings_go_at_any_depth(spark):
     text = "bom " * 6 + "oi " + "dia " * 6 + "fatura"
     df = spark.createDataFrame([(text,), ("",), (None,)], "t string").select(clean_chat_text(F.col("t")).alias("once"))
@@ -33,6 +48,16 @@ def test_greetings_go_at_any_depth(spark):
     assert [r.once for r in got] == ["fatura", "", None] and all(r.once == r.twice for r in got)
 
 
+def test_greetings_go_until_none_is_left(spark):
+    pick = random.Random(2)
+    texts = [" ".join(pick.choice("bom dia boa tarde noite oi x valeu".split()) for _ in range(pick.randint(0, 16))) for _ in range(400)]
+    pattern = re.compile(greeting_pattern())
+    for given, got in spark.createDataFrame([(t,) for t in texts], "t string").select("t", clean_chat_text(F.col("t"))).collect():
+        while pattern.search(given):
+            given = " ".join(pattern.sub(" ", given).split())
+        assert got == given
+
+
 def test_numbers_keep_all_digits(spark):
     values = [0.0, -1.5, 100.0, 1e7, 12345678.25, -2.5e20, 1.25e-5, 0.12345678901234567, float("nan"), None]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(number_text(F.col("v"))).collect()]
