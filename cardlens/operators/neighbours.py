@@ -1,19 +1,10 @@
-"""Exact neighbour searches on a grid: k-nearest neighbours and density clusters.
-
-Both avoid comparing every pair of points. Points are hashed to grid cells and
-only points in nearby cells meet in a join on the cell key, so the work per
-point depends on how crowded its neighbourhood is, not on the table size.
-
-* :func:`knn` grows the cell width round by round. A query point is settled as
-  soon as its k-th nearest candidate lies nearer than one cell width, which
-  proves no point outside the searched block can be as close. Unsettled points go
-  to the next round with twice the width; the last round's block covers the
-  whole data range, so every point is settled exactly.
-* :func:`density_clusters` is DBSCAN: identical positions are merged with a
-  weight first, cells of side ``eps / sqrt(2)`` holding ``min_pts`` or more
-  points are core without any distance test, the rest count neighbours through
-  the cell join, and core cells are linked into clusters by iterative
-  min-label propagation with the lineage cut by checkpoints.
+"""k-nearest-neighbour votes and density clusters.
+
+:func:`density_clusters` is DBSCAN on a grid: identical positions are merged with a
+weight first, cells of side ``eps / sqrt(2)`` holding ``min_pts`` or more
+points are core without any distance test, the rest count neighbours through
+a join with the nearby cells, and core cells are linked into clusters by iterative
+min-label propagation with the lineage cut by checkpoints.
 """
 
 from __future__ import annotations
@@ -21,11 +12,10 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.operators.frames import top_k_within
+from cardlens.operators.vectorindex import build_index, search
 
 
 def _cells(cols: list[str], width: float) -> list[Column]:
@@ -45,73 +35,18 @@ def _near_cells(df: DataFrame, cols: list[str], width: float, reach: int, keep:
                                for i, c in enumerate(cols)])
 
 
-def _sq_dist(cols: list[str], left: str, right: str) -> Column:
-    return sum(((F.col(f"{left}.{c}") - F.col(f"{right}.{c}")) ** 2 for c in cols), F.lit(0.0))
-
-
-def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col: str, label_col: str,
-        start_width: float | None = None, checkpoint: bool = True) -> DataFrame:
+def knn(train: DataFrame, test: DataFrame, features: list[str], k: int, id_col: str, label_col: str) -> DataFrame:
     """The ``k`` nearest training rows of every test row by Euclidean distance.
 
     Ties are broken by the smaller training id. Rows need non-null features.
-    The first cell width defaults to the geometric mean of the features' 10-90 %
-    spreads times (k / training rows) ** (1 / dimensions): the side of a cell
-    that holds about k points at the data's typical density.
     Returns ``id_col``, ``rank``, ``neighbour``, ``distance`` and the neighbour's
     ``label_col`` (fewer than ``k`` ranks only if training has fewer rows).
     """
-    # Only the k smallest ids of a repeated position can ever be chosen, so a
-    # position shared by millions of rows contributes at most k of them.
-    tr = top_k_within(train.select(F.col(id_col).alias("nid"), F.col(label_col).alias("nlabel"), *features),
-                      features, [F.col("nid")], k, "_dup").drop("_dup")
-    if checkpoint:
-        tr = tr.checkpoint()
-    qs = test.select(F.col(id_col).alias("qid"), *features)
-    span_row = tr.select(*features).unionByName(qs.select(*features)).agg(
-        *[(F.max(c) - F.min(c)).alias(c) for c in features]).collect()[0]
-    stats = tr.agg(F.count(F.lit(1)).alias("_n"), *[
-        (F.percentile_approx(c, 0.9) - F.percentile_approx(c, 0.1)).alias(c) for c in features]).collect()[0]
-    n_train = int(stats["_n"])
-    if start_width is None:
-        spreads = [float(stats[c]) for c in features if stats[c] is not None and stats[c] > 0] or [1.0]
-        spread = math.exp(sum(math.log(x) for x in spreads) / len(spreads))
-        start_width = spread * (max(k, 1) / max(n_train, 1)) ** (1.0 / len(features))
-    start_width = max(start_width, 1e-9)
-    span = max([float(span_row[c] or 0.0) for c in features] + [start_width])
-    want = min(k, n_train)
-    settled = []
-    width = start_width
-    pending = qs
-    while True:
-        last = width >= span
-        trc = tr.select("nid", "nlabel", *features, *_cells(features, width))
-        cand = _near_cells(pending, features, width, 1, ["qid", *features])
-        keys = [f"_c{i}" for i in range(len(features))]
-        j = cand.alias("q").join(trc.alias("t"), keys).select(
-            F.col("q.qid").alias("qid"), "t.nid", "t.nlabel", _sq_dist(features, "q", "t").alias("d2"))
-        # Read twice (settled test, kept rows); its inputs are checkpointed, so
-        # a lost cache block is rebuilt from one round only.
-        top = top_k_within(j, ["qid"], [F.col("d2"), F.col("nid")], k).persist(StorageLevel.MEMORY_AND_DISK)
-        if last:
-            settled.append(top)
-            break
-        # Settled: k candidates found and the k-th nearer than one cell width;
-        # a point outside the searched block is at least that far, so neither
-        # a nearer point nor an equally near one with a smaller id is missed.
-        ok = top.groupBy("qid").agg(F.count(F.lit(1)).alias("n"), F.max("d2").alias("far")).where(
-            (F.col("n") >= want) & (F.col("far") < F.lit(width * width))).select("qid")
-        settled.append(top.join(ok, "qid", "left_semi"))
-        pending = pending.join(ok, "qid", "left_anti")
-        if checkpoint:
-            pending = pending.checkpoint()
-        if pending.isEmpty():
-            break
-        width *= 2
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
-    return out.select(F.col("qid").alias(id_col), "rank", F.col("nid").alias("neighbour"),
-                      F.sqrt("d2").alias("distance"), F.col("nlabel").alias(label_col))
+    vector = F.array(*[F.col(c).cast("double") for c in features]).alias("vector")
+    index = build_index(train.select(F.col(id_col).alias("id"), vector), k)
+    found = search(index, test.select(F.col(id_col).alias("id"), vector), k)
+    labels = train.select(F.col(id_col).alias("neighbour"), label_col)
+    return found.join(labels, "neighbour").select(F.col("query").alias(id_col), "rank", "neighbour", "distance", label_col)
 
 
 def majority_vote(neigh: DataFrame, id_col: str, label_col: str, tie: int = 1) -> DataFrame:
