@@ -3,12 +3,15 @@ net weight of evidence for uplift, population stability."""
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.operators.frames import with_scalars
+from cardlens.operators.ranking import running_total
 
 
 def right_closed_bin_labels(edges: list[float]) -> list[str]:
@@ -127,3 +130,59 @@ def best_merge(stats: list[tuple[int, int]], total_e: float, total_ne: float, mi
         cuts.append((i, j - 1))
         key = best[key][1]
     return iv, cuts[::-1]
+
+
+MANY_CATEGORIES = 1_000
+
+
+def best_category_cut(counts: list[tuple[int, int]], min_count: float) -> list[int]:
+    """Group number, from 1, of each category (events, non-events), given by rising event rate.
+
+    Neighbours are joined into groups of at least ``min_count`` rows with the greatest total information value, where a
+    group without events or without non-events has none. Exact: the best cut of the first j categories follows from the
+    best cuts of fewer. All are one group if they have too few rows.
+    """
+    events = [0, *itertools.accumulate(e for e, _ in counts)]
+    others = [0, *itertools.accumulate(n for _, n in counts)]
+
+    def value(i: int, j: int) -> float:
+        e, n = events[j] - events[i], others[j] - others[i]
+        return (n / others[-1] - e / events[-1]) * math.log(n / others[-1] * events[-1] / e) if e and n else 0.0
+
+    best: list[tuple[float, int]] = [(0.0, 0)]
+    for j in range(1, len(counts) + 1):
+        large = (i for i in range(j) if events[j] + others[j] - events[i] - others[i] >= min_count and best[i][0] >= 0)
+        best.append(max(((best[i][0] + value(i, j), i) for i in large), default=(-1.0, 0)))
+    starts, j = [], len(counts)
+    while j > 0:
+        j = best[j][1]
+        starts.append(j)
+    return [bisect.bisect_right(starts[::-1], i) for i in range(len(counts))]
+
+
+def category_groups(df: DataFrame, category: str, target: str, min_share: float = 0.05) -> DataFrame:
+    """Groups of categories by event rate: ``category``, ``rows``, ``events``, ``rate``, ``group``, ``group_rate``.
+
+    Missing values are group 0, a bin of their own. Beyond ``MANY_CATEGORIES`` categories, those whose rows lie in the same
+    thousandth by event rate are joined first, so the driver gets a table of bounded size.
+    """
+    counts = df.groupBy(F.col(category).alias("category")).agg(F.count("*").alias("rows"), F.sum(target).cast("long").alias("events"))
+    counts = counts.withColumn("rate", F.col("events") / F.col("rows")).checkpoint()
+    known = counts.where("category IS NOT NULL")
+    order = ["rate", "category"]
+    if known.count() > MANY_CATEGORIES:
+        placed = with_scalars(running_total(known, order, ["rows"]), known.agg(F.sum("rows").alias("_all")))
+        known = placed.withColumn("_part", F.ceil(F.col("cum_rows") * MANY_CATEGORIES / F.col("_all"))).checkpoint()
+    else:
+        known = known.withColumn("_part", F.row_number().over(Window.orderBy(*order))).checkpoint()
+    parts = known.groupBy("_part").agg(F.sum("rows").alias("rows"), F.sum("events").alias("events")).orderBy("_part").collect()
+    cut = best_category_cut([(r["events"], r["rows"] - r["events"]) for r in parts], min_share * sum(r["rows"] for r in parts))
+    groups = {}
+    for r, g in zip(parts, cut):
+        rows, events = groups.get(g, (0, 0))
+        groups[g] = rows + r["rows"], events + r["events"]
+    table = [(r["_part"], g, groups[g][1] / groups[g][0]) for r, g in zip(parts, cut)]
+    named = df.sparkSession.createDataFrame(table, "_part long, group int, group_rate double")
+    out = ["category", "rows", "events", "rate", "group", "group_rate"]
+    missing = counts.where("category IS NULL").withColumns({"group": F.lit(0), "group_rate": F.col("rate")})
+    return known.join(F.broadcast(named), "_part").select(*out).union(missing.select(*out))
