@@ -170,16 +170,22 @@ SUBJECT_FLAGS = [
 ]
 
 
+def delivered_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Sends of delivered e-mails that have a subject."""
+    return read_table(spark, base, "email_sends").where(
+        (F.col("kind") == "email") & (F.col("status") == "delivered") & F.col("subject").isNotNull())
+
+
+def subject_flags(subject: F.Column) -> dict[str, F.Column]:
+    """Each feature flag of a subject as 0 or 1."""
+    low = fold_lower(subject)
+    return {name: (subject.rlike(EMOJI) if part is None else low.contains(part)).cast("int") for name, part in SUBJECT_FLAGS}
+
+
 def subject_feature_flags(spark: SparkSession, base: str) -> DataFrame:
     """Open rate of delivered e-mails with and without each subject feature."""
-    s = read_table(spark, base, "email_sends").where(
-        (F.col("kind") == "email") & (F.col("status") == "delivered") & F.col("subject").isNotNull()
-    )
-    low = fold_lower(F.col("subject"))
-    items = []
-    for name, lit in SUBJECT_FLAGS:
-        cond = F.col("subject").rlike(EMOJI) if lit is None else low.contains(lit)
-        items.append(F.struct(F.lit(name).alias("flag"), cond.cast("int").alias("value")))
+    s = delivered_emails(spark, base)
+    items = [F.struct(F.lit(name).alias("flag"), c.alias("value")) for name, c in subject_flags(F.col("subject")).items()]
     long = s.select("messages", "opens", F.explode(F.array(*items)).alias("_f")).select("_f.*", "messages", "opens")
     g = long.groupBy("flag", "value").agg(F.sum("messages").alias("sends"), F.sum("opens").alias("opens"))
     return g.withColumn("open_rate", F.when(F.col("sends") > 0, F.col("opens") / F.col("sends")))
