@@ -38,6 +38,7 @@ from cardlens.operators.neighbours import knn, majority_vote
 from cardlens.operators.purchases import approved_purchases
 from cardlens.operators.ranking import row_number_within
 from cardlens.operators.sampling import hash_unit
+from cardlens.operators.treerules import tree_paths
 from cardlens.plans.scores import referral_population
 from cardlens.session import checkpoint_dir
 from cardlens.sources import sinks
@@ -218,23 +219,6 @@ def ols_open_rate_calendar(spark: SparkSession, base: str, alpha: float = 0.05)
         "kept", F.when(F.col("p_value") <= alpha, 1).otherwise(0).cast("int"))
 
 
-def _tree_rules(model, features: list[str]) -> list[tuple[str, list[tuple[int, str, float]]]]:
-    """Leaves of a fitted tree as lists of (feature index, '<=' or '>', threshold)."""
-    leaves = []
-
-    def walk(node, path):
-        if node.getClass().getSimpleName() == "LeafNode":
-            leaves.append(path)
-            return
-        split = node.split()
-        f, thr = split.featureIndex(), split.threshold()
-        walk(node.leftChild(), path + [(f, "<=", thr)])
-        walk(node.rightChild(), path + [(f, ">", thr)])
-
-    walk(model._java_obj.rootNode(), [])
-    return leaves
-
-
 def decision_tree_rules(spark: SparkSession, base: str, depths: tuple[int, ...] = (2, 3, 4), seed: int = SEED) -> DataFrame:
     """Depth-limited decision trees for referral, each leaf as a readable rule
     with the rows reaching it and their positives."""
@@ -243,7 +227,7 @@ def decision_tree_rules(spark: SparkSession, base: str, depths: tuple[int, ...]
     parts = []
     for depth in depths:
         model = DecisionTreeClassifier(maxDepth=depth, seed=seed, labelCol="label").fit(data)
-        leaves = _tree_rules(model, LOGIT_FEATURES)
+        leaves = tree_paths(model)
         leaf = None
         texts = []
         for i, path in enumerate(leaves):

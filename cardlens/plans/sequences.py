@@ -54,21 +54,22 @@ def collapse_and_drop(seq: F.Column, drop: list[str] = NOISE_EVENTS) -> F.Column
     return F.filter(collapsed, lambda x: ~F.array_contains(noise, x))
 
 
-def _collapsed(spark: SparkSession, base: str) -> DataFrame:
+def collapsed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Event sequences before contacts with ``seq``: repeats collapsed, logins and logouts left out; empty ones dropped."""
     s = contact_event_sequences(spark, base)
     return s.withColumn("seq", collapse_and_drop(F.col("sequence"))).where(F.size("seq") > 0)
 
 
 def sequence_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Anchors per topic, contact month and collapsed sequence text."""
-    s = _collapsed(spark, base)
+    s = collapsed_sequences(spark, base)
     return s.groupBy("topic", F.trunc("contact_day", "month").alias("month"),
                      F.array_join("seq", " | ").alias("sequence")).agg(F.count(F.lit(1)).alias("anchors"))
 
 
 def sequence_ngrams_before_after(spark: SparkSession, base: str, change: str = "2023-01-01", n: int = 2) -> DataFrame:
     """Shares of event n-grams in sequences before versus after a change date."""
-    s = _collapsed(spark, base).withColumn(
+    s = collapsed_sequences(spark, base).withColumn(
         "period", F.when(F.col("contact_day") < F.to_date(F.lit(change)), "before").otherwise("after")
     )
     size = F.size("seq")
@@ -98,7 +99,7 @@ def sequence_entropy(spark: SparkSession, base: str) -> DataFrame:
 
 def frequent_event_patterns(spark: SparkSession, base: str, min_support: float = 0.05, max_length: int = 5) -> DataFrame:
     """Frequent (not necessarily adjacent) ordered event patterns with PrefixSpan."""
-    s = _collapsed(spark, base).select(F.transform("seq", lambda x: F.array(x)).alias("sequence"))
+    s = collapsed_sequences(spark, base).select(F.transform("seq", lambda x: F.array(x)).alias("sequence"))
     total = s.count()
     ps = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
     pats = ps.findFrequentSequentialPatterns(s)
