@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import utc_day
-from cardlens.functions.keys import pad_id, upper_trim
+from cardlens.functions.keys import lower_trim, pad_id, upper_trim
 from cardlens.operators.frames import latest_by
 
 GENDER_LABELS = {"F": "female", "M": "male"}
@@ -30,6 +30,14 @@ def latest_proposal_rows(proposals: DataFrame) -> DataFrame:
     return latest_by(p, ["customer_id"], ["created_at", "proposal_id"])
 
 
+def proposal_profile(proposals: DataFrame, *fields: str) -> DataFrame:
+    """Gender, marital status and state of each customer's latest proposal, decoded, and ``fields`` of it in lower case."""
+    return latest_proposal_rows(proposals).select(
+        "customer_id", decode(upper_trim("gender"), GENDER_LABELS).alias("gender"),
+        decode(upper_trim("marital_status"), MARITAL_LABELS).alias("marital_status"), upper_trim("state").alias("state"),
+        *[lower_trim(c).alias(c) for c in fields])
+
+
 def whole_years(birth: Column, on: Column) -> Column:
     """Completed years from ``birth`` to ``on``; null for missing or placeholder births."""
     before_birthday = (F.month(on) < F.month(birth)) | (

@@ -50,6 +50,22 @@ def robust_scale(df: DataFrame, cols: list[str]) -> DataFrame:
     return out.drop(*[f"_q_{c}" for c in row.columns])
 
 
+def one_hot(df: DataFrame, columns: list[str] | None = None, most: int = 1000) -> tuple[DataFrame, list[str]]:
+    """Add an indicator (0.0 or 1.0) for each value of each of ``columns``, all text columns by default, and list their names.
+
+    ``state=SP`` marks the rows whose state is SP; a null has no indicator. Columns of more than ``most`` different values are
+    no categories and raise an error.
+    """
+    columns = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    items = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)])).alias("_")
+    values = df.select(items).select("_.*").where("value IS NOT NULL").distinct().orderBy("i", "value").limit(most * len(columns) + 1).collect()
+    for i, c in enumerate(columns):
+        if sum(r["i"] == i for r in values) > most:
+            raise ValueError(f"{c} has more than {most} different values")
+    named = {f"{columns[r['i']]}={r['value']}": F.coalesce((F.col(columns[r["i"]]).cast("string") == r["value"]).cast("double"), F.lit(0.0)) for r in values}
+    return df.select("*", *[c.alias(name) for name, c in named.items()]), list(named)
+
+
 def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def known_traits(fields: list[str]) -> Column:
+    """``name=value`` for each field; null, empty and unknown values are no traits."""
+    return F.array_compact(F.array(*[F.when(~F.lower(c).isin("", "unknown"), F.concat(F.lit(f"{c}="), c)) for c in fields]))
+
+
 def combinations(items: Column, most: int) -> Column:
     """All sets of one to ``most`` elements of a sorted array, joined by `` & ``, with their size."""
     grown = F.transform(items, lambda x, i: F.struct(x.alias("rule"), F.lit(1).alias("size"), i.alias("last")))

@@ -401,12 +401,15 @@ def uplift_single_model(spark: SparkSession, base: str, trees: int = 200, seed:
     return out.withColumn("effect", F.col("p1") - F.col("p0"))
 
 
+def effect_band(x: F.Column) -> F.Column:
+    """Band of an uplift effect."""
+    return F.when(x < -0.1, "worse").when(x <= 0, "indifferent").when(x <= 0.25, "slight").otherwise("strong")
+
+
 def uplift_effect_bands(spark: SparkSession, base: str) -> DataFrame:
     """Uplift effects banded as worse, indifferent, slight and strong."""
     e = uplift_single_model(spark, base)
-    x = F.col("effect")
-    band = F.when(x < -0.1, "worse").when(x <= 0, "indifferent").when(x <= 0.25, "slight").otherwise("strong")
-    g = e.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("rows"), F.avg("effect").alias("mean_effect"),
+    g = e.groupBy(effect_band(F.col("effect")).alias("band")).agg(F.count(F.lit(1)).alias("rows"), F.avg("effect").alias("mean_effect"),
                                           F.avg("converted").alias("conversion_rate"))
     tot = g.agg(F.sum("rows").alias("_t"))
     return with_scalars(g, tot).select("band", "rows", (F.col("rows") / F.col("_t")).alias("share"), "mean_effect", "conversion_rate")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import utc_day
-from cardlens.functions.keys import lower_trim, pad_id, upper_trim
+from cardlens.functions.keys import lower_trim, pad_id
 from cardlens.operators.binning import category_groups
-from cardlens.operators.customers import GENDER_LABELS, MARITAL_LABELS, decode, first_opened, latest_proposal_rows
+from cardlens.operators.customers import first_opened, proposal_profile
 from cardlens.operators.frames import with_scalars
 from cardlens.operators.purchases import approved_purchases
 from cardlens.operators.ranking import exact_quantiles
-from cardlens.operators.rules import association_rules
+from cardlens.operators.rules import association_rules, known_traits
 from cardlens.plans.sqlparts import LATEST_AUTHS, PURCHASES, pad, trim, utc_day as sql_day, with_ctes
 from cardlens.session import checkpoint_dir
 from cardlens.sources.tables import read_table
@@ -101,12 +101,8 @@ def referrer_profile_rules(spark: SparkSession, base: str, most: int = 3, min_su
     """Combinations of up to ``most`` customer traits that go with referring friends.
 
     Traits are the four letters of :func:`referral_codes` and fields of the latest proposal; unknown values are none."""
-    profile = latest_proposal_rows(read_table(spark, base, "proposals")).select(
-        "customer_id", decode(upper_trim("gender"), GENDER_LABELS).alias("gender"),
-        decode(upper_trim("marital_status"), MARITAL_LABELS).alias("marital_status"), upper_trim("state").alias("state"),
-        *[lower_trim(c).alias(c) for c in ("occupation", "origin", "risk_type", "approval_type")])
+    profile = proposal_profile(read_table(spark, base, "proposals"), "occupation", "origin", "risk_type", "approval_type")
     rows = referral_codes(spark, base).join(profile, "customer_id", "left")
     fields = [c for c in rows.columns if c not in ("customer_id", "referrer")]
-    known = [F.when(~F.lower(c).isin("", "unknown"), F.concat(F.lit(f"{c}="), c)) for c in fields]
-    traits = rows.select("referrer", F.array_compact(F.array(*known)).alias("traits")).checkpoint()
+    traits = rows.select("referrer", known_traits(fields).alias("traits")).checkpoint()
     return association_rules(traits, "traits", "referrer", most, min_support, min_confidence, min_lift)
