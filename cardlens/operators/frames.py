@@ -18,6 +18,28 @@ def latest_by(df: DataFrame, keys: list[str], order: list[Column | str]) -> Data
     return df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("_row")).select(*keys, "_row.*")
 
 
+def latest_with_ties(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """All rows per ``keys`` that hold its greatest ``order``; null keys count as one, nulls in ``order`` are never the greatest."""
+    there = {c: f"_of_{i}" for i, c in enumerate(keys)}
+    last = df.groupBy(*[F.col(c).alias(there[c]) for c in keys]).agg(F.max(order).alias("_last"))
+    same = F.col(order) == F.col("_last")
+    for here, other in there.items():
+        same = same & F.col(here).eqNullSafe(F.col(other))
+    return df.join(last, same, "left_semi")
+
+
+def cross_tab(df: DataFrame, row: str, column: str, value: str | None = None) -> DataFrame:
+    """Sum of ``value``, or number of rows, for each pair of ``row`` and ``column`` that occurs, as ``total``, and its share of
+    the row, of the column and of everything. Shares are null where the whole is 0. Nulls are values of their own."""
+    what = F.count("*") if value is None else F.coalesce(F.sum(value), F.lit(0))
+    cells = df.groupBy(row, column).agg(what.alias("total"))
+    whole = lambda *by: F.sum("total").over(Window.partitionBy(*by))
+    rows = cells.withColumns({"_row": whole(row), "_column": whole(column)})
+    shares = {"row_share": F.col("_row"), "column_share": F.col("_column"), "share": F.col("_all")}
+    return with_scalars(rows, cells.agg(F.sum("total").alias("_all"))).select(
+        row, column, "total", *[F.when(whole != 0, F.col("total") / whole).alias(name) for name, whole in shares.items()])
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a global aggregate (exactly one row) to every row.
 

@@ -196,6 +196,22 @@ def pre_post_paired_test(spark: SparkSession, base: str, days: int = 30, k: floa
     return paired_summary(ba, ["campaign_id"], k)
 
 
+PRE_POST_PAIRED_TEST_SQL = with_ctes(LATEST_AUTHS, PURCHASES, MEMBERS) + """,
+v AS (
+  SELECT m.campaign_id, m.customer_id, coalesce(sum(amount) FILTER (day < start_date), 0) AS before,
+         coalesce(sum(amount) FILTER (day >= start_date), 0) AS after
+  FROM members m JOIN campaigns c USING (campaign_id)
+  LEFT JOIN purchases p ON p.customer_id = m.customer_id AND day BETWEEN start_date - 30 AND start_date + 29
+  WHERE group_name = 'target' GROUP BY 1, 2),
+q AS (SELECT campaign_id, quantile_cont(before, [0.25, 0.75]) AS b, quantile_cont(after, [0.25, 0.75]) AS a, count(*) AS n FROM v GROUP BY 1),
+k AS (SELECT v.* FROM v JOIN q USING (campaign_id) WHERE before > 0 AND before < 6 * b[2] - 5 * b[1] AND after > 0 AND after < 6 * a[2] - 5 * a[1])
+SELECT q.campaign_id, any_value(n) AS n_members, count(before) AS n_kept, count(before) / any_value(n) AS kept_share,
+  avg(before) AS mean_before, avg(after) AS mean_after, 100 * (avg(after) / avg(before) - 1) AS change_pct,
+  CASE WHEN count(before) > 1 THEN avg(after - before) / (nullif(stddev_samp(after - before), 0) / sqrt(count(before))) END AS t
+FROM q LEFT JOIN k USING (campaign_id) GROUP BY 1
+"""
+
+
 def paired_summary(ba: DataFrame, keys: list[str], k: float = 5.0) -> DataFrame:
     """Trim both columns to 0 < x < p75 + k*IQR (per key) and test after - before."""
     q = quartile_edges(ba, ["before", "after"], keys)
@@ -250,9 +266,11 @@ def campaign_report(spark: SparkSession, base: str) -> DataFrame:
     """Whole campaign report in one plan, as one long table.
 
     report names the part (lift, segment_lift, pre_period, recency,
-    before_after); dimension/label/metric identify the cell; value holds the
-    number. All parts share one members-to-calendar join.
+    before_after, limit); dimension/label/metric identify the cell; value holds the
+    number. All parts but the limit bands share one members-to-calendar join.
     """
+    from cardlens.plans.studies import campaign_limit_bands
+
     members = clean_members(read_table(spark, base, "campaign_members")).select(
         "campaign_id", "customer_id", "group_name", "segment"
     ).distinct()
@@ -281,6 +299,8 @@ def campaign_report(spark: SparkSession, base: str) -> DataFrame:
         long(rec, "recency", F.col("group_name"), F.col("recency_band"), ["members", "converters", "rate"]),
         long(pp, "before_after", F.lit("target"), F.lit(None).cast("string"),
              ["n_members", "n_kept", "kept_share", "mean_before", "mean_after", "change_pct", "t", "p_value"]),
+        long(campaign_limit_bands(spark, base), "limit", F.lit("target"), F.col("limit_band"),
+             ["members", "converters", "rate", "total_spend", "total_transactions", "mean_spend", "mean_transactions"]),
     ]
     out = parts[0]
     for p_ in parts[1:]:

@@ -11,7 +11,7 @@ from cardlens.functions.dates import utc_day, utc_month
 from cardlens.functions.keys import lower_trim, nan_to_null, upper_trim
 from cardlens.operators.bands import quartile_edges, quartile_letter
 from cardlens.operators.customers import book_of_month
-from cardlens.operators.frames import numeric_columns, to_long, with_scalars, with_share
+from cardlens.operators.frames import cross_tab, numeric_columns, to_long, with_scalars, with_share
 from cardlens.operators.ranking import exact_quantiles, running_total
 from cardlens.plans.sqlparts import trim, utc_day as sql_day
 from cardlens.sources.tables import read_table
@@ -303,6 +303,19 @@ FROM c JOIN c t ON t.state = c.state AND t.risk_type = 'All'
 """
 
 
+def crosstab_state_limits(spark: SparkSession, base: str) -> DataFrame:
+    """Approved limits by state and risk type: their sum and its share of the state, of the risk type and of all."""
+    p = read_table(spark, base, "proposals").select(upper_trim("state").alias("state"), "risk_type", "approved_limit")
+    return cross_tab(p, "state", "risk_type", "approved_limit")
+
+
+CROSSTAB_STATE_LIMITS_SQL = f"""
+WITH c AS (SELECT upper({trim('state')}) AS state, risk_type, coalesce(sum(approved_limit), 0) AS total FROM proposals GROUP BY 1, 2)
+SELECT *, total / nullif(sum(total) OVER (PARTITION BY state), 0) AS row_share,
+  total / nullif(sum(total) OVER (PARTITION BY risk_type), 0) AS column_share, total / nullif(sum(total) OVER (), 0) AS share FROM c
+"""
+
+
 def approval_time_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Counts and shares of days from proposal to account opening and from user
     creation to proposal."""

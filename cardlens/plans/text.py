@@ -109,6 +109,19 @@ def top_ngrams(spark: SparkSession, base: str, k: int = 20, ns: tuple[int, ...]
     return top_k_within(counts, ["n"], [F.col("freq").desc(), F.col("ngram")], k).select("n", "ngram", "freq", "rank")
 
 
+def message_ngram_counts(spark: SparkSession, base: str, n: int = 3, stop: list[str] = STOP_WORDS) -> DataFrame:
+    """How often each word n-gram stands in each client message."""
+    grams = _client_tokens(spark, base, stop).select("message_id", F.explode(ngrams(F.col("tokens"), n)).alias("ngram"))
+    return grams.groupBy("message_id", "ngram").agg(F.count("*").alias("freq"))
+
+
+MESSAGE_NGRAM_COUNTS_SQL = f"""WITH {CLIENT_CLEAN},
+w AS (SELECT message_id, list_filter(string_split(clean, ' '), lambda x: x <> '' AND NOT list_contains([{", ".join(f"'{w}'" for w in STOP_WORDS)}], x)) AS t FROM cm),
+g AS (SELECT message_id, array_to_string(list_slice(t, i, i + 2), ' ') AS ngram FROM (SELECT message_id, t, unnest(range(1, len(t) - 1)) AS i FROM w))
+SELECT message_id, ngram, count(*) AS freq FROM g GROUP BY 1, 2
+"""
+
+
 def _topic_of_contacts(spark: SparkSession, base: str) -> DataFrame:
     c = read_table(spark, base, "contacts")
     return c.select("issue_id", F.coalesce(lower_trim("topic_1"), F.lit("none")).alias("topic"), "bot_resolved",

@@ -2,6 +2,7 @@ import pytest
 
 from cardlens.functions.dist import t_two_sided
 from cardlens.plans import campaigns as job
+from cardlens.plans.studies import campaign_limit_bands
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, rows_of_spark
 
@@ -43,3 +44,22 @@ def test_t_distribution_known_values():
     assert abs(t_two_sided(0.0, 5) - 1.0) < 1e-12
     # Large df approaches the normal: t = 1.96 gives about 0.05.
     assert abs(t_two_sided(1.959963985, 1e7) - 0.05) < 1e-5
+
+
+def test_paired_test_equals_sql(spark):
+    columns = ["n_members", "n_kept", "kept_share", "mean_before", "mean_after", "change_pct", "t"]
+    df = job.pre_post_paired_test(spark, BASE)
+    assert assert_same(df, BASE, job.PRE_POST_PAIRED_TEST_SQL, ["campaign_id"], columns) > 20
+    for r in rows_of_spark(df):
+        assert r["p_value"] is None if r["t"] is None else abs(r["p_value"] - t_two_sided(r["t"], r["n_kept"] - 1)) < 1e-12
+
+
+def test_report_holds_the_single_jobs(spark):
+    cells = {(r["report"], r["campaign_id"], r["dimension"], r["label"], r["metric"]): r["value"] for r in rows_of_spark(job.campaign_report(spark, BASE))}
+    assert {k[0] for k in cells} == {"lift", "segment_lift", "pre_period", "recency", "before_after", "limit"}
+    for r in rows_of_spark(campaign_limit_bands(spark, BASE)):
+        assert cells["limit", r["campaign_id"], "target", r["limit_band"], "members"] == r["members"]
+    for r in rows_of_spark(job.pre_post_paired_test(spark, BASE)):
+        assert cells["before_after", r["campaign_id"], "target", None, "n_kept"] == r["n_kept"]
+    for r in rows_of_spark(job.campaign_lift_test(spark, BASE)):
+        assert cells["lift", r["campaign_id"], r["metric"], None, "n_target"] == r["n_target"]

@@ -7,12 +7,16 @@ import re
 from pyspark.sql import functions as F
 
 from cardlens.functions.text import clean_chat_text, greeting_pattern
+from cardlens.operators.frames import latest_with_ties
 from cardlens.operators.members import latest_segment
 from cardlens.operators.ranking import row_number_within, running_total
 from cardlens.plans.customers import segment_transition_matrix
 from cardlens.plans.ingest import customer_score_documents, number_text
 from cardlens.plans.merchants import normalise_name
+from cardlens.plans.profiles import CROSSTAB_STATE_LIMITS_SQL, crosstab_state_limits
+from cardlens.plans.text import MESSAGE_NGRAM_COUNTS_SQL, message_ngram_counts
 from tests.conftest import sf_dir
+from tests.oracle import assert_same
 
 
 def test_row_numbers_have_no_gap_with_other_columns(spark):
@@ -91,3 +95,13 @@ def test_segment_moves_count_members_without_a_group(spark, tmp_path):
     spark.sql("SELECT 1L campaign_id, DATE'2023-02-01' start_date UNION ALL SELECT 2L, DATE'2023-09-01'").write.parquet(
         str(tmp_path / "campaigns.parquet"))
     assert [tuple(r) for r in segment_transition_matrix(spark, str(tmp_path)).collect()] == [("a", "b", 1)]
+
+
+def test_ties_for_the_latest_row_stay(spark):
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 2, 2), ("a", 2, 3), (None, 5, 4), ("b", None, 5)], "k string, t int, v int")
+    assert sorted(r.v for r in latest_with_ties(rows, ["k"], "t").collect()) == [2, 3, 4]
+
+
+def test_cross_tab_and_ngram_counts_equal_sql(spark):
+    assert assert_same(crosstab_state_limits(spark, sf_dir()), sf_dir(), CROSSTAB_STATE_LIMITS_SQL, ["state", "risk_type"]) > 50
+    assert assert_same(message_ngram_counts(spark, sf_dir()), sf_dir(), MESSAGE_NGRAM_COUNTS_SQL, ["message_id", "ngram"]) > 500
