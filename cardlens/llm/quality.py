@@ -24,7 +24,6 @@ WIDTH = 8
 STRIDE = 4
 CHUNK = 256
 TRAINING_ROWS = 6_000
-TRAINING_BYTES = 4_096
 SLICE = 1 << 20
 
 
@@ -45,28 +44,37 @@ class Network:
             total += self.filters[k][data[k : k + steps * STRIDE : STRIDE]]
         return np.maximum(total, 0, out=total)
 
+    def peaks(self, text: bytes, places: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """Strongest response of each filter in every half chunk of the whole text and, if asked for, where it is.
+
+        Long texts are read slice by slice. There are at least two half chunks; the text ends in zero bytes.
+        """
+        half = CHUNK // 2
+        size = max(2, -(-len(text) // half)) * half
+        most, where = [], []
+        for start in range(0, size, SLICE):
+            end = min(size, start + SLICE)
+            data = np.frombuffer(text[start : end + WIDTH].ljust(end - start + WIDTH, b"\0"), np.uint8)
+            out = self.responses(data).reshape(-1, half // STRIDE, FILTERS)
+            most.append(out.max(axis=1))
+            if places:
+                first = start // STRIDE + np.arange(len(out))[:, None] * (half // STRIDE)
+                where.append(out.argmax(axis=1) + first)
+        return np.concatenate(most), np.concatenate(where) if places else None
+
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability that each text is good."""
         pooled = np.zeros((len(texts), 2 * FILTERS), np.float32)
         for i, text in enumerate(texts):
-            half = CHUNK // 2 // STRIDE
-            total, most, chunks, held = np.zeros(FILTERS), np.zeros(FILTERS, np.float32), 0, None
-            for start in range(0, max(1, len(text)), SLICE):
-                halves = -(-max(1, len(text[start : start + SLICE])) // (CHUNK // 2))
-                data = np.frombuffer(text[start : start + SLICE + WIDTH].ljust(halves * CHUNK // 2 + WIDTH, b"\0"), np.uint8)
-                peaks = self.responses(data[: halves * CHUNK // 2 + WIDTH]).reshape(halves, half, FILTERS).max(axis=1)
-                most = np.maximum(most, peaks.max(axis=0))
-                joined = peaks if held is None else np.concatenate([held, peaks])
-                if len(joined) > 1:  # a chunk is two halves; the next one shares its second half
-                    joined = np.maximum(joined[:-1], joined[1:])
-                    total += joined.sum(axis=0)
-                    chunks += len(joined)
-                held = peaks[-1:]
-            pooled[i, :FILTERS] = total / chunks if chunks else held[0]
-            pooled[i, FILTERS:] = most
+            pooled[i] = pool(self.peaks(text)[0])
         return 1 / (1 + np.exp(-np.clip(pooled @ self.output + self.offset, -30, 30)))
 
 
+def pool(peaks: np.ndarray) -> np.ndarray:
+    """Mean over all chunks and maximum of each filter. A chunk is two halves; the next one shares its second half."""
+    return np.concatenate([np.maximum(peaks[1:], peaks[:-1]).mean(axis=0, dtype=np.float64), peaks.max(axis=0)])
+
+
 def train(texts: list[bytes], good: list[int], epochs: int = 6, seed: int = 5) -> Network:
     """Fit the network by Adam on the log loss, with both labels weighing the same.
 
@@ -88,20 +96,16 @@ def train(texts: list[bytes], good: list[int], epochs: int = 6, seed: int = 5) -
     weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     parts = [net.filters, net.bias, net.output, np.zeros(1, np.float32)]
     first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    half = CHUNK // 2 // STRIDE
     step = 0
     for _ in range(epochs):
         for rows in np.array_split(random.permutation(len(texts)), max(1, len(texts) // 32)):
             gradients = [np.zeros_like(p) for p in parts]
             for i in rows:
-                text = texts[i]
-                halves = max(2, -(-len(text) // (CHUNK // 2)))
-                data = np.frombuffer(text.ljust(halves * CHUNK // 2 + WIDTH, b"\0"), np.uint8)
-                out = net.responses(data[: halves * CHUNK // 2 + WIDTH]).reshape(halves, half, FILTERS)
-                place = out.argmax(axis=1) + np.arange(halves)[:, None] * half
-                peaks = out.max(axis=1)
+                peaks, place = net.peaks(texts[i], places=True)
+                halves = len(peaks)
+                data = np.frombuffer(texts[i].ljust(halves * CHUNK // 2 + WIDTH, b"\0"), np.uint8)
                 second_half = peaks[1:] > peaks[:-1]
-                pooled = np.concatenate([np.maximum(peaks[:-1], peaks[1:]).mean(axis=0), peaks.max(axis=0)])
+                pooled = pool(peaks)
                 p = 1 / (1 + np.exp(-np.clip(pooled @ net.output + parts[3][0], -30, 30)))
                 slope = (p - y[i]) * weight[i] / len(rows)
                 gradients[2] += slope * pooled
@@ -132,8 +136,8 @@ def held_out(key: str = "doc_id"):
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network:
     """Train on at most ``rows`` labelled documents, half of each label where there are enough.
 
-    Held-out ids are left out, as are null labels. Training reads ``TRAINING_BYTES`` from the middle of a longer text;
-    scoring reads all of it. The rows are the first in hash order, so the fit is the same on every run.
+    Held-out ids are left out, as are null labels. The texts are read whole and held by the driver. The rows are the first
+    in hash order, so the fit is the same on every run.
     """
     known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     order = F.xxhash64("doc_id")
@@ -141,13 +145,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     for label in (0, 1):
         part = known.where(F.col("quality") == label).orderBy(order, "doc_id").limit(rows // 2)
         chosen = part if chosen is None else chosen.union(part)
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    start = F.greatest(F.lit(1), F.floor((F.octet_length(data) - TRAINING_BYTES) / 2)).cast("int")
-    excerpt = F.substring(data, start, F.lit(TRAINING_BYTES)).alias("text")
-    # At most ``rows`` short excerpts.
-    found = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", excerpt, "quality").collect()
+    chosen = chosen.withColumnRenamed("quality", "_good")
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    found = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").collect()  # at most ``rows`` texts
     found.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return train([bytes(r["text"]) for r in found], [r["quality"] for r in found])
+    return train([bytes(r["text"]) for r in found], [r["_good"] for r in found])
 
 
 def score_quality(docs: DataFrame, network: Network) -> DataFrame:

@@ -229,3 +229,27 @@ def test_benchmark_items_are_found(docs, spark):
     want |= {(k, 5) for k, w in texts.items() if "one" in w}
     assert got == want and len(want) >= 5
     assert decontaminate.find_items(docs, table_.limit(0)).count() == 0
+
+
+def test_items_are_found_without_their_rare_words(spark, monkeypatch):
+    # Made-up items of common words with five rare ones at the end, which the text lacks; and one that lacks too much.
+    pick = random.Random(8)
+    common = [f"c{i}" for i in range(40)]
+    items = [(i, " ".join([*pick.sample(common, 27), *(f"rare{i}x{k}" for k in range(5))]), None) for i in range(60)]
+    held = items[7][1].split()[:27]
+    docs = spark.createDataFrame([(1, "a b " + " ".join(held) + " z " * 90), (2, " ".join(held[:20]))], "doc_id long, text string")
+    table_ = spark.createDataFrame(items, "item_id long, text string, answer string")
+    whole = decontaminate.find_items(docs, table_).collect()
+    assert [(r.doc_id, r.item_id) for r in whole] == [(1, 7)] and whole[0].overlap == 23 / 28
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_INDEX", 9)
+    assert decontaminate.find_items(docs, table_).collect() == whole
+
+
+def test_quality_is_learned_from_whole_texts():
+    # Made-up texts that are bad only at their end, far behind the first bytes.
+    pick = random.Random(6)
+    clean = lambda n: " ".join(pick.choice(["calm", "river", "stone", "light"]) for _ in range(n))
+    texts = [clean(1500) + (" " + "#$%&" * 40 if i % 2 else " " + clean(30)) for i in range(440)]
+    network = quality.train([t.encode() for t in texts[:400]], [1 - i % 2 for i in range(400)])
+    scores = network.score([t.encode() for t in texts[400:]])
+    assert np.mean([(s >= 0.5) == (i % 2 == 0) for i, s in enumerate(scores)]) > 0.95
