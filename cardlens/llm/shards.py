@@ -137,13 +137,13 @@ def shard_documents(docs: DataFrame, shards: int | None = SHARDS, target_bytes:
     bytes plus 8. Null texts count as empty; null metadata is a value of its own. Rows that
     share all metadata, repeated rows included, are spread by a hash, so a source with a
     third of the table or a large group of copies is split like any other; only rows
-    equal in every column but with the same hash could share a place. ``slot`` counts from 0
-    in each shard. An empty table gives an empty result. The rows are written once to the folder
+    equal in id, text, language and source stay together. So a row's shard doesn't depend on the files it was read from.
+    ``slot`` counts from 0 in each shard. New columns replace those of the same name. An empty table gives an empty result. The rows are written once to the folder
     for checkpoints, by columns, so that the tree reads no texts.
     """
     text = F.coalesce("text", F.lit(""))
-    row = F.xxhash64("doc_id", F.monotonically_increasing_id())
-    measured = docs.withColumns({"size": F.octet_length(text).cast("long") + 8, "text_crc32": F.crc32(text.cast("binary")), "_row": row})
+    row = F.xxhash64("doc_id", "text", "lang", "source")
+    measured = docs.drop("shard", "slot").withColumns({"size": F.octet_length(text).cast("long") + 8, "text_crc32": F.crc32(text.cast("binary")), "_row": row})
     path = f"{checkpoint_dir(docs.sparkSession)}/shards-{uuid.uuid4().hex}"
     measured.withColumns(
         {

@@ -43,15 +43,14 @@ def source_targets(sizes: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
 def mix_sources(docs: DataFrame, size: Column, max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """Add to each row of ``docs`` how much of it the mix takes.
 
-    New columns: ``size``, ``source_size``, ``target`` and ``taken``. A source is taken whole
+    New columns: ``size``, ``source_size``, ``target`` and ``taken``; they replace columns of the same name. A source is taken whole
     as often as its target holds its size; the rest comes from the rows first in hash
     order, the last of them in part, so the taken sizes of a source sum to its target
     rounded down. Empty texts have size 0 and nothing taken. Repeated rows count each
     for itself. An empty table gives an empty result. The result is the same on every run.
     """
-    sized = stored(
-        docs.withColumns({"size": size, "_order": F.xxhash64(F.lit(seed), "doc_id"), "_tie": F.xxhash64(*docs.columns)})
-    )
+    keys = {"size": size, "_order": F.xxhash64(F.lit(seed), "doc_id"), "_tie": F.xxhash64(*docs.columns)}
+    sized = stored(docs.withColumns(keys).drop("source_size", "target", "taken"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), max_epochs)
     placed = running_total(sized, "source", ["_order", "_tie"], "size", sized.count(), targets)
     budget = F.floor("target")

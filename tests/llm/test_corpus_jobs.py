@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardlens.llm import decontaminate, fingerprints, quality, source_mix, token_counts, url_rules, warc
@@ -93,8 +94,6 @@ def test_near_duplicates_equal_brute_force(docs):
 def test_source_mix_meets_its_targets(spark):
     # Made-up sources: one far larger than the rest, one null, one empty.
     rows = [(i, s, n) for i, (s, n) in enumerate([("big", 9)] * 300 + [("b", 4)] * 20 + [(None, 5)] * 30 + [("zero", 0)] * 3)]
-    from pyspark.sql import functions as F
-
     mixed = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, words long"), F.col("words")).collect()
     sizes, weights = {"b": 80, "big": 2700, "zero": 0, None: 150}, {"b": 1, "big": 2, "zero": 3, None: 1}
     target, free = {}, set(sizes)
@@ -253,3 +252,11 @@ def test_quality_is_learned_from_whole_texts():
     network = quality.train([t.encode() for t in texts[:400]], [1 - i % 2 for i in range(400)])
     scores = network.score([t.encode() for t in texts[400:]])
     assert np.mean([(s >= 0.5) == (i % 2 == 0) for i, s in enumerate(scores)]) > 0.95
+
+
+def test_shards_and_mix_do_not_depend_on_files(spark, docs):
+    given = docs.withColumnsRenamed({"shard": "slot", "size": "target"}).cache()
+    place = lambda df: sorted((r.doc_id, r.shard, r.slot) for r in shard_documents(df, shards=5).collect())
+    assert place(given) == place(given.repartition(7, "text")) and len(place(given)) == docs.count()
+    taken = lambda df: sorted((r.doc_id, r.taken) for r in source_mix.mix_sources(df, F.length("text")).collect())
+    assert taken(given.where("text IS NOT NULL")) == taken(given.where("text IS NOT NULL").repartition(7, "text"))
