@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm.common import broadcast_if_small, table, word_count
+from cardlens.llm.common import broadcast_if_small, stored, table, word_count
 
 MIN_WORDS = 50
 BLANKS = "\\x20\\x09-\\x0D"
-SPARSITY = 11
+RUN_WORDS = 16
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,30 +23,65 @@ def _pairs(p: Column, q: Column) -> Column:
     return F.zip_with(p, q, lambda a, b: F.struct(a.alias("p"), b.alias("q")))
 
 
-def word_hashes(text: Column) -> Column:
-    return F.transform(F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), f"[{BLANKS}]+"), lambda word: F.xxhash64(word))
+def _words(text: Column) -> Column:
+    return F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), f"[{BLANKS}]+")
 
 
-def _run_hash(hashes: Column, start: Column, words: int) -> Column:
-    return F.xxhash64(F.slice(hashes, start + 1, F.lit(words)))
+def _hash(words: Column, start: Column, count: Column) -> Column:
+    return F.xxhash64(F.slice(words, start + 1, count))
 
 
-def anchors(hashes: Column, min_words: int, width: int) -> Column:
-    """Start and hash of chosen runs of ``width`` words.
+def _window_minima(values: Column, width: int) -> Column:
+    """Least of the ``width`` values from each place on, by spans that double in each step."""
 
-    A run is chosen if the hash of its first word meets a condition, or if none of the ``min_words - width`` words before
-    it does either. So every passage of ``min_words`` words holds a chosen run, and the same one wherever it stands.
+    def widen(spans: Column, reach: int) -> Column:
+        if reach == width:
+            return spans
+        step = min(reach, width - reach)
+        both = lambda a: F.zip_with(a, F.slice(a, F.lit(step + 1), F.size(a)), lambda p, q: F.least(p, q))
+        return _let(both(spans), lambda wider: widen(wider, reach + step))
+
+    return _let(values, lambda v: widen(v, 1))
+
+
+def fingerprints(text: Column, min_words: int, width: int) -> Column:
+    """Winnowed runs of ``width`` words: ``low``, ``high``, ``run`` and ``around`` of each.
+
+    Every passage of ``min_words`` words is marked by the run in it whose first word has the least hash, of equals the
+    rightmost. Equal passages have equal marks, wherever they stand. The passages that start from ``low`` to ``high``
+    share a mark, ``run`` is its hash and ``around`` that of all their words. A text with a run twice has no ``around``.
     """
-    reach = min_words - width + 1
-    marked = F.array_compact(F.transform(hashes, lambda h, i: F.when(F.pmod(h, F.lit(SPARSITY)) == 0, i)))
+    last = (1 << 31) - 1
+
+    def marks(words: Column) -> Column:
+        ranked = F.transform(words, lambda w, i: F.shiftleft(F.hash(w).cast("long"), 32) + (F.lit(last) - i))
+        passages = F.size(words) - min_words + 1
+
+        def found(least: Column) -> Column:
+            fresh = lambda v, i: F.when((i == 0) | (v != F.get(least, i - 1)), i)
+
+            def mark(lows: Column) -> Column:
+                def one(low: Column, number: Column) -> Column:
+                    high = F.coalesce(F.get(lows, number + 1), passages) - 1
+                    at = F.lit(last) - F.get(least, low).bitwiseAND(F.lit(last))
+                    return F.struct(
+                        low.alias("low"),
+                        high.alias("high"),
+                        _hash(words, at.cast("int"), F.lit(width)).alias("run"),
+                        _hash(words, low, high - low + min_words).alias("around"),
+                    )
+
+                return F.transform(lows, one)
 
-    def chosen(at: Column) -> Column:
-        before, after = F.concat(F.array(F.lit(-1)), at), F.concat(at, F.array(F.size(hashes)))
-        gaps = F.filter(_pairs(before, after), lambda g: g["q"] - g["p"] > reach)
-        bare = F.flatten(F.transform(gaps, lambda g: F.sequence(g["p"] + reach, g["q"] - 1)))
-        return F.filter(F.concat(at, bare), lambda i: i <= F.size(hashes) - width)
+            return _let(F.array_compact(F.transform(least, fresh)), mark)
 
-    return F.transform(_let(marked, chosen), lambda i: F.struct(i.alias("at"), _run_hash(hashes, i, width).alias("run")))
+        return _let(F.slice(_window_minima(ranked, min_words - width + 1), F.lit(1), passages), found)
+
+    def lone(found: Column) -> Column:
+        once = F.size(F.array_distinct(found["run"])) == F.size(found)
+        return F.when(once, found).otherwise(F.transform(found, lambda f: f.withField("around", F.lit(None).cast("long"))))
+
+    return _let(_let(_words(text), marks), lone)
 
 
 def _without(text: Column, starts: Column, min_words: int) -> Column:
@@ -83,37 +118,46 @@ def _without(text: Column, starts: Column, min_words: int) -> Column:
 
 
 def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """``starts`` of the windows of ``min_words`` words that an earlier place has too, for each document with any.
+    """``_starts`` of passages of ``min_words`` words that an earlier place has too, for each document with any.
 
-    Hashes of few short runs tell which parts of the texts may repeat; only there, every window is compared.
+    Fingerprints that occur once rule out all passages they mark. Where all copies of a fingerprint stand among the same
+    words, the match reaches over all of them, and its first and last passage tell its extent. Where the copies differ
+    somewhere around it, the match is extended passage by passage, word for word.
     """
-    width = max(1, min_words // 3)
     key = ["doc_id", "_text"]
+    place = F.struct(*key, "at")
     long = docs.where(word_count(F.col("text")) >= min_words)
-    runs = long.select(*key, F.explode(_let(word_hashes(F.col("text")), lambda h: anchors(h, min_words, width))).alias("_")).select(*key, "_.*")
-    repeated = broadcast_if_small(runs.groupBy("run").agg(F.count("*").alias("copies")).where("copies > 1").select("run"))
-    parts = runs.join(repeated, "run", "left_semi").groupBy(*key).agg(F.collect_set("at").alias("_at"))
-
-    def windows(hashes: Column) -> Column:
-        last = F.size(hashes) - min_words
-        around = F.transform(
-            F.col("_at"), lambda i: F.sequence(F.greatest(F.lit(0), i + width - min_words), F.least(i, last))
-        )
-        return F.transform(
-            F.array_distinct(F.flatten(around)), lambda i: F.struct(i.alias("at"), _run_hash(hashes, i, min_words).alias("window"))
+    width = min(RUN_WORDS, min_words)
+    marks = stored(long.select(*key, fingerprints(F.col("text"), min_words, width).alias("_"))).select(*key, F.inline("_"))
+    marks = marks.withColumnRenamed("low", "at")
+    repeated = (
+        marks.groupBy("run")
+        .agg(
+            F.count("*").alias("copies"),
+            ((F.count("around") == F.count("*")) & (F.min("around") == F.max("around"))).alias("alike"),
+            F.min(place).alias("first"),
         )
+        .where("copies > 1")
+        .drop("copies")
+    )
+    matches = stored(marks.drop("around").join(broadcast_if_small(repeated), "run").where(~F.col("alike") | (place > F.col("first"))).drop("run", "first"))
+    whole = matches.where("alike").select(*key, F.explode(F.array("at", "high")).alias("at"), F.lit(False).alias("near"))
 
+    parts = matches.where("NOT alike").groupBy(*key).agg(F.collect_list(F.sequence("at", "high")).alias("_at"))
+    passages = lambda words: F.transform(F.col("_at"), lambda i: _hash(words, i, F.lit(min_words)))
     every = (
-        long.join(broadcast_if_small(parts), key)
-        .select(*key, F.explode(_let(word_hashes(F.col("text")), windows)).alias("_"))
-        .select(*key, "_.*")
+        stored(
+            long.join(broadcast_if_small(parts.withColumn("_at", F.flatten("_at"))), key)
+            .select(*key, "_at", _let(_words(F.col("text")), passages).alias("_hashes"))
+        )
+        .select(*key, "_at", F.posexplode("_hashes").alias("_number", "window"))
+        .select(*key, F.get("_at", "_number").alias("at"), "window")
     )
-    place = F.struct(*key, "at")
     first = every.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("_text") == F.col("first._text"))
     near = same & (F.col("at") < F.col("first.at") + min_words)
-    later = every.join(first.drop("copies"), "window").where(place > F.col("first"))
-    return later.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", near.alias("near")))).alias("_starts"))
+    later = every.join(first.drop("copies"), "window").where(place > F.col("first")).select(*key, "at", near.alias("near"))
+    return later.union(whole).groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", "near"))).alias("_starts"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
