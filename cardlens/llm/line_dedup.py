@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm.common import broadcast_if_small, stored, table, word_count
+from cardlens.llm.common import BROADCAST_ROWS, broadcast_if_small, stored, table, word_count
 
 MIN_WORDS = 50
 BLANKS = "\\x20\\x09-\\x0D"
-RUN_WORDS = 16
+RUN_WORDS = 19
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,43 +45,26 @@ def _window_minima(values: Column, width: int) -> Column:
 
 
 def fingerprints(text: Column, min_words: int, width: int) -> Column:
-    """Winnowed runs of ``width`` words: ``low``, ``high``, ``run`` and ``around`` of each.
+    """Winnowed runs of ``width`` words: ``lows``, ``runs`` and ``high`` of the text.
 
     Every passage of ``min_words`` words is marked by the run in it whose first word has the least hash, of equals the
-    rightmost. Equal passages have equal marks, wherever they stand. The passages that start from ``low`` to ``high``
-    share a mark, ``run`` is its hash and ``around`` that of all their words. A text with a run twice has no ``around``.
+    rightmost. Equal passages have equal marks, wherever they stand. Passages that start from one of ``lows`` up to the
+    next, the last up to ``high``, share a mark; ``runs`` holds the marks' hashes.
     """
-    last = (1 << 31) - 1
 
     def marks(words: Column) -> Column:
-        ranked = F.transform(words, lambda w, i: F.shiftleft(F.hash(w).cast("long"), 32) + (F.lit(last) - i))
-        passages = F.size(words) - min_words + 1
+        ranked = F.transform(words, lambda w, i: F.shiftleft(F.xxhash64(w), 32) - i)
+        passages = F.greatest(F.size(words) - min_words + 1, F.lit(0))
 
         def found(least: Column) -> Column:
-            fresh = lambda v, i: F.when((i == 0) | (v != F.get(least, i - 1)), i)
-
-            def mark(lows: Column) -> Column:
-                def one(low: Column, number: Column) -> Column:
-                    high = F.coalesce(F.get(lows, number + 1), passages) - 1
-                    at = F.lit(last) - F.get(least, low).bitwiseAND(F.lit(last))
-                    return F.struct(
-                        low.alias("low"),
-                        high.alias("high"),
-                        _hash(words, at.cast("int"), F.lit(width)).alias("run"),
-                        _hash(words, low, high - low + min_words).alias("around"),
-                    )
-
-                return F.transform(lows, one)
-
-            return _let(F.array_compact(F.transform(least, fresh)), mark)
+            starts = F.array_compact(F.transform(least, lambda v, i: F.when((i == 0) | (v != F.get(least, i - 1)), i)))
+            place = lambda low: (-F.get(least, low)).bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+            run = lambda low: _hash(words, place(low), F.lit(width))
+            return _let(starts, lambda s: F.struct(s.alias("lows"), F.transform(s, run).alias("runs"), F.size(least).alias("high")))
 
         return _let(F.slice(_window_minima(ranked, min_words - width + 1), F.lit(1), passages), found)
 
-    def lone(found: Column) -> Column:
-        once = F.size(F.array_distinct(found["run"])) == F.size(found)
-        return F.when(once, found).otherwise(F.transform(found, lambda f: f.withField("around", F.lit(None).cast("long"))))
-
-    return _let(_let(_words(text), marks), lone)
+    return _let(_words(text), marks)
 
 
 def _without(text: Column, starts: Column, min_words: int) -> Column:
@@ -117,47 +100,69 @@ def _without(text: Column, starts: Column, min_words: int) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(f"[{BLANKS}]*[^{BLANKS}]+"), F.lit(0)), rebuild)
 
 
+def _broadcast_lists(df: DataFrame, lists: str) -> DataFrame:
+    """Compute ``df`` once and mark it for broadcast if its lists have few entries in all."""
+    df = stored(df)
+    entries = df.agg(F.sum(F.size(lists))).first()[0] or 0
+    return F.broadcast(df) if entries <= 4 * BROADCAST_ROWS else df
+
+
+def _joined(spans: Column) -> Column:
+    """Sorted spans from ``low`` up to ``high``, those that meet made one."""
+
+    def join(s: Column) -> Column:
+        lows = F.filter(s, lambda x, i: (i == 0) | (F.get(s, i - 1)["high"] < x["low"]))
+        highs = F.filter(s, lambda x, i: (i == F.size(s) - 1) | (F.get(s, i + 1)["low"] > x["high"]))
+        return F.zip_with(lows, highs, lambda l, h: F.struct(l["low"].alias("low"), h["high"].alias("high")))
+
+    return _let(F.array_sort(spans), join)
+
+
+def _thinned(starts: Column, min_words: int) -> Column:
+    """The starts without those whose passage lies within that of their neighbours."""
+
+    def thin(s: Column) -> Column:
+        beside = lambda x, i, step: F.coalesce(F.get(s, i + step) == F.struct((x["at"] + step).alias("at"), F.lit(False).alias("near")), F.lit(False))
+        return F.filter(s, lambda x, i: x["near"] | ~beside(x, i, -1) | ~beside(x, i, 1) | (x["at"] % min_words == 0))
+
+    return _let(F.array_sort(starts), thin)
+
+
 def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """``_starts`` of passages of ``min_words`` words that an earlier place has too, for each document with any.
 
-    Fingerprints that occur once rule out all passages they mark. Where all copies of a fingerprint stand among the same
-    words, the match reaches over all of them, and its first and last passage tell its extent. Where the copies differ
-    somewhere around it, the match is extended passage by passage, word for word.
+    A passage whose fingerprint occurs once has no copy. From every repeated fingerprint the match is extended both ways,
+    word by word, over all passages that it marks.
     """
     key = ["doc_id", "_text"]
-    place = F.struct(*key, "at")
-    long = docs.where(word_count(F.col("text")) >= min_words)
-    width = min(RUN_WORDS, min_words)
-    marks = stored(long.select(*key, fingerprints(F.col("text"), min_words, width).alias("_"))).select(*key, F.inline("_"))
-    marks = marks.withColumnRenamed("low", "at")
-    repeated = (
-        marks.groupBy("run")
-        .agg(
-            F.count("*").alias("copies"),
-            ((F.count("around") == F.count("*")) & (F.min("around") == F.max("around"))).alias("alike"),
-            F.min(place).alias("first"),
-        )
-        .where("copies > 1")
-        .drop("copies")
+    long = docs.where(F.length("text") >= 2 * min_words - 1)
+    marks = stored(long.select(*key, fingerprints(F.col("text"), min_words, min(RUN_WORDS, min_words)).alias("_")).select(*key, "_.*"))
+    repeated = marks.select(F.explode("runs").alias("run")).groupBy("run").count().where("count > 1").select("run")
+    spans = (
+        marks.select(*key, "lows", "high", F.posexplode("runs").alias("_number", "run"))
+        .select(*key, "run", F.get("lows", "_number").alias("low"), F.coalesce(F.get("lows", F.col("_number") + 1), "high").alias("high"))
+        .join(broadcast_if_small(repeated), "run", "left_semi")
+        .groupBy(*key)
+        .agg(_joined(F.collect_list(F.struct("low", "high"))).alias("_spans"))
     )
-    matches = stored(marks.drop("around").join(broadcast_if_small(repeated), "run").where(~F.col("alike") | (place > F.col("first"))).drop("run", "first"))
-    whole = matches.where("alike").select(*key, F.explode(F.array("at", "high")).alias("at"), F.lit(False).alias("near"))
-
-    parts = matches.where("NOT alike").groupBy(*key).agg(F.collect_list(F.sequence("at", "high")).alias("_at"))
+    starts = F.flatten(F.transform("_spans", lambda s: F.sequence(s["low"], s["high"] - 1)))
     passages = lambda words: F.transform(F.col("_at"), lambda i: _hash(words, i, F.lit(min_words)))
     every = (
         stored(
-            long.join(broadcast_if_small(parts.withColumn("_at", F.flatten("_at"))), key)
+            long.join(_broadcast_lists(spans, "_spans"), key)
+            .withColumn("_at", starts)
             .select(*key, "_at", _let(_words(F.col("text")), passages).alias("_hashes"))
         )
         .select(*key, "_at", F.posexplode("_hashes").alias("_number", "window"))
         .select(*key, F.get("_at", "_number").alias("at"), "window")
     )
+    place = F.struct(*key, "at")
     first = every.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("_text") == F.col("first._text"))
     near = same & (F.col("at") < F.col("first.at") + min_words)
-    later = every.join(first.drop("copies"), "window").where(place > F.col("first")).select(*key, "at", near.alias("near"))
-    return later.union(whole).groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", "near"))).alias("_starts"))
+    later = every.join(broadcast_if_small(first.drop("copies")), "window").where(place > F.col("first"))
+    found = later.groupBy(*key).agg(F.collect_list(F.struct("at", near.alias("near"))).alias("_starts"))
+    return _broadcast_lists(found.withColumn("_starts", _thinned(F.col("_starts"), min_words)), "_starts")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
