@@ -29,6 +29,13 @@ def test_halving_finds_the_best_setting_with_fewer_fits():
     assert [t.setting for t in successive_halving(1, [0], score) if t.kept] == [0]
 
 
+def test_many_rounds_of_boosted_classes_are_predicted_in_one_short_plan(spark):
+    rows = [([float(i % 7), float(i % 5)], "abc"[i % 7 % 3]) for i in range(210)]
+    data = spark.createDataFrame(rows, "f array<double>, c string").withColumn("features", array_to_vector("f"))
+    found = fit_softmax_trees(data, "c", rounds=12).predict(data).collect()
+    assert len(found) == 210 and all(r.predicted == r.c for r in found)
+
+
 def test_classes_of_boosted_trees(spark):
     pick = random.Random(3)
     points = [(pick.random(), pick.random()) for _ in range(600)]
