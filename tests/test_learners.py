@@ -1,6 +1,7 @@
 """Tuning, boosting, forest rules and grammars on small made-up rows and the real jobs."""
 
 import random
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -29,6 +30,11 @@ def test_halving_finds_the_best_setting_with_fewer_fits():
     assert [t.setting for t in successive_halving(1, [0], score) if t.kept] == [0]
 
 
+def test_scores_of_a_round_are_taken_side_by_side():
+    both = Barrier(2, timeout=20)
+    assert len(successive_halving(2, [0], lambda setting, fold: both.wait())) == 2
+
+
 def test_many_rounds_of_boosted_classes_are_predicted_in_one_short_plan(spark):
     rows = [([float(i % 7), float(i % 5)], "abc"[i % 7 % 3]) for i in range(210)]
     data = spark.createDataFrame(rows, "f array<double>, c string").withColumn("features", array_to_vector("f"))
