@@ -5,10 +5,11 @@ from threading import Barrier
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from cardlens.operators.boosting import fit_softmax_trees
+from cardlens.operators.boosting import first_trees, fit_softmax_trees
 from cardlens.operators.grammar import sequence_grammar
 from cardlens.operators.treerules import forest_rules
 from cardlens.operators.tuning import successive_halving
@@ -35,6 +36,16 @@ def test_scores_of_a_round_are_taken_side_by_side():
     assert len(successive_halving(2, [0], lambda setting, fold: both.wait())) == 2
 
 
+def test_first_trees_are_the_model_boosted_less_often(spark):
+    pick = random.Random(6)
+    rows = [([pick.random(), pick.random()], float(pick.random() < 0.4)) for _ in range(300)]
+    data = spark.createDataFrame(rows, "f array<double>, label double").withColumn("features", array_to_vector("f")).coalesce(1)
+    long, short = (GBTClassifier(maxDepth=3, maxIter=n, seed=1).fit(data) for n in (6, 2))
+    want = short.transform(data).select("f", vector_to_array("rawPrediction")[1].alias("m")).sort("f").collect()
+    got = first_trees(long, data, 2).sort("f").collect()
+    assert [r.rawPrediction for r in got] == pytest.approx([r.m for r in want])
+
+
 def test_many_rounds_of_boosted_classes_are_predicted_in_one_short_plan(spark):
     rows = [([float(i % 7), float(i % 5)], "abc"[i % 7 % 3]) for i in range(210)]
     data = spark.createDataFrame(rows, "f array<double>, c string").withColumn("features", array_to_vector("f"))
