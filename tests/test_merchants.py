@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cardlens.functions.similarity import jaro, min_shared_chars
+from cardlens.functions.similarity import jaro, min_shared_chars, similar_names
 from cardlens.plans import merchants as job
 from tests.conftest import sf_dir
 from tests.oracle import rows_of_spark, rows_of_sql
@@ -21,6 +21,36 @@ def test_jaro_matches_duckdb():
         assert abs(jaro(a, b) - d) < 1e-12
 
 
+def test_long_names_are_compared_fast():
+    from time import process_time
+
+    # Names made up for the test: long common endings, as in full company names.
+    ending = " COMERCIO DE PRODUTOS ALIMENTICIOS E VARIEDADES" * 12
+    names = [f"{a}{b} {b}{a}{ending}" for a in "ABCDE" for b in "KLMNOPQRST"]
+    start = process_time()
+    found = set(similar_names(names, names, 0.85))
+    assert found >= {(n, n, 1.0) for n in names} and process_time() - start < 4
+
+
+def test_jaro_takes_the_first_free_match_in_reach():
+    import random
+
+    def by_definition(s, t):
+        reach, free, a = max(max(len(s), len(t)) // 2 - 1, 0), list(range(len(t))), []
+        for i, ch in enumerate(s):
+            j = next((j for j in free if t[j] == ch and abs(i - j) <= reach), None)
+            if j is not None:
+                free.remove(j)
+                a.append(ch)
+        b, m = [t[j] for j in range(len(t)) if j not in free], len(a)
+        return (m / len(s) + m / len(t) + (m - sum(x != y for x, y in zip(a, b)) / 2) / m) / 3 if m else 0.0
+
+    pick = random.Random(2)
+    for _ in range(5000):
+        s, t = ("".join(pick.choices("ABC D", k=pick.randint(1, 14))) for _ in range(2))
+        assert s == t or jaro(s, t) == by_definition(s, t)
+
+
 def test_shared_char_bound_is_safe():
     # Exhaustive over short names on a small alphabet: every pair reaching the
     # threshold shares at least the bound's number of characters.
