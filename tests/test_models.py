@@ -91,3 +91,22 @@ def test_stratified_folds_keep_class_mix(spark):
     assert all(0 <= r["macro_f1"] <= 1 for r in rows)
     mean = sum(r["macro_f1"] for r in rows) / 5
     assert abs(rows[0]["mean_f1"] - mean) < 1e-12
+
+
+def test_numbers_of_clusters_are_fitted_side_by_side(spark, monkeypatch):
+    from threading import Barrier
+    from types import SimpleNamespace
+
+    both = Barrier(2, timeout=60)
+
+    class Fit:
+        def __init__(self, k, **_):
+            self.k = k
+
+        def fit(self, rows):
+            both.wait()
+            return SimpleNamespace(summary=SimpleNamespace(trainingCost=self.k))
+
+    monkeypatch.setattr(job, "KMeans", Fit)
+    found = {r["k"]: r["wcss"] for r in job.elbow_curve(spark, BASE, k_max=3).collect()}
+    assert (found[2], found[3]) == (2.0, 3.0) and found[1] > 0
