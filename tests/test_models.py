@@ -110,3 +110,8 @@ def test_numbers_of_clusters_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(job, "KMeans", Fit)
     found = {r["k"]: r["wcss"] for r in job.elbow_curve(spark, BASE, k_max=3).collect()}
     assert (found[2], found[3]) == (2.0, 3.0) and found[1] > 0
+
+
+def test_uplift_is_scored_without_joining_members_again(spark):
+    plan = job.uplift_single_model(spark, BASE, trees=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "InMemoryRelation" in plan and "Join" not in plan.split("InMemoryRelation")[0]
