@@ -1,8 +1,10 @@
 import os
+import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from cardlens.operators.neighbours import density_clusters, knn, majority_vote
+from cardlens.operators.neighbours import _linked_cells, density_clusters, knn, majority_vote
 from cardlens.plans import models as job
 from tests.conftest import DATA_ROOT, sf_dir
 from tests.oracle import assert_same
@@ -91,6 +93,30 @@ def test_density_clusters_match_brute_force(spark):
             assert mine_to_ref[got[i][0]] in linked
 
 
+def test_linked_cells_match_brute_force(spark, monkeypatch):
+    # No comparisons of single points until the parts can't be halved any more.
+    monkeypatch.setattr("cardlens.operators.neighbours.COMPARISONS_A_POINT", 0)
+    rng = np.random.default_rng(11)
+    eps, side = 0.25, 0.25 / 2**0.5
+    lattice = [(i / 8, j / 8) for i in range(5) for j in range(5)]  # many pairs exactly eps apart
+    pts = np.array(sorted({*lattice, *map(tuple, rng.uniform(-1, 2, size=(60, 2)).tolist())}))
+    near = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1) <= eps * eps
+    cells = [tuple(c) for c in np.floor(pts / side).astype(int).tolist()]
+    want = {frozenset((cells[i], cells[j])) for i, j in zip(*np.nonzero(near)) if cells[i] != cells[j]}
+    found = _linked_cells(spark.createDataFrame(pts.tolist(), "x double, y double"), side, eps).collect()
+    assert {frozenset((tuple(r["a"]), tuple(r["b"]))) for r in found} == want
+
+
+def test_density_clusters_of_dense_cells(spark):
+    # Two neighbouring cells with 100,000 positions each: comparing them all would take 10 billion distances.
+    unit = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    pts = spark.range(200_000).select("id", (unit(1) * 0.04).alias("x"), (unit(2) * 0.02).alias("y"))
+    begun = time.monotonic()
+    found = density_clusters(pts, "id", "x", "y", 0.03, 5).groupBy("cluster", "is_core").count().collect()
+    assert [tuple(r) for r in found] == [(0, True, 200_000)]
+    assert time.monotonic() - begun < 120
+
+
 def test_knn_classify_job(spark):
     rows = job.knn_classify(spark, sf_dir("0.01")).collect()
     assert rows and len({r["customer_id"] for r in rows}) == len(rows)
