@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardlens.llm import decontaminate, fingerprints, quality, source_mix, token_counts, url_rules, warc
+from cardlens.llm.line_dedup import fingerprints as passage_marks
 from cardlens.llm.line_dedup import remove_repeated_lines
 from cardlens.llm.near_duplicates import near_duplicate_groups
 from cardlens.llm.shards import shard_documents
@@ -194,6 +196,30 @@ def test_repeated_passages_equal_brute_force(spark):
     assert got == left
 
 
+def test_passages_are_marked_by_their_least_run(spark):
+    pick = random.Random(5)
+    texts = [" ".join(pick.choice("abcdefgh") * pick.randint(1, 3) for _ in range(n)) for n in (0, 1, 9, 10, 11, 60, 300)]
+    marked = spark.createDataFrame([(t,) for t in texts], "text string").select("text", passage_marks(F.col("text"), 10, 3).alias("_"))
+    known = {w for t in texts for w in t.split()}
+    low_half = F.shiftleft(F.xxhash64("word"), 32).alias("rank")
+    rank = {r.word: r.rank for r in spark.createDataFrame([(w,) for w in known], "word string").select("word", low_half).collect()}
+    runs = set()
+    for r in marked.select("text", "_.*").collect():
+        words = r.text.split()
+        least = [min(range(a, a + 8), key=lambda i: (rank[words[i]], -i)) for a in range(len(words) - 9)]
+        assert r.lows == [a for a, p in enumerate(least) if a == 0 or p != least[a - 1]] and r.high == len(least)
+        runs |= set(zip(r.runs, (tuple(words[least[a]:][:3]) for a in r.lows), strict=True))
+    assert len(runs) == len({h for h, _ in runs}) == len({w for _, w in runs}) > 50
+
+
+def test_long_passages_are_compared_as_fast_as_short_ones(spark):
+    words = " ".join(f"w{i}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, f"{words} one"), (2, f"{words} two")], "doc_id long, text string")
+    start = time.monotonic()
+    assert [r.text for r in remove_repeated_lines(docs, 20_000).orderBy("doc_id").collect()] == [f"{words} one", "two"]
+    assert time.monotonic() - start < 30
+
+
 def test_fingerprints_keep_their_guarantee():
     pick = random.Random(1)
     text = lambda n: "".join(pick.choice("ab ") for _ in range(n))
